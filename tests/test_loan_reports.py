@@ -166,3 +166,23 @@ def test_ordered_reports_are_sorted(spark, medium_dir):
     rows = lr.run_missed_payments(spark, medium_dir).collect()
     keys = [(r.borrower_id, r.loan_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_salted_loan_summary_matches_reference_sql(spark, medium_dir):
+    """Force the hot-loan path (salted join) and compare per-loan fingerprints."""
+    from lendlens.operators import skew
+
+    book = read_loan_book(spark, medium_dir)
+    hot = skew.hot_keys(book.repayments, "loan_id", max_keys=8, min_rows=100)
+    assert hot
+    got = (
+        lr.loan_summary(book, hot_keys=hot, salt_buckets=5)
+        .groupBy("borrower_id", "loan_id")
+        .agg(F.count(F.lit(1)), F.sum("payment_frequency"), F.count("payment_frequency"), F.sum("amount_paid"))
+    )
+    sql = (
+        "SELECT borrower_id, loan_id, COUNT(*), SUM(payment_frequency), COUNT(payment_frequency), "
+        f"SUM(amount_paid) FROM ({lr.LOAN_SUMMARY_SQL.replace('ORDER BY b.borrower_id, l.loan_id', '')}) t "
+        "GROUP BY borrower_id, loan_id"
+    )
+    assert_same_rows(got, medium_dir, sql, check_columns=False)
