@@ -173,7 +173,7 @@ def test_salted_loan_summary_matches_reference_sql(spark, medium_dir):
     from lendlens.operators import skew
 
     book = read_loan_book(spark, medium_dir)
-    hot = skew.hot_keys(book.repayments, "loan_id", max_keys=8, min_rows=100)
+    hot = skew.hot_keys(book.repayments, "loan_id", max_keys=32, min_rows=100)
     assert hot
     got = (
         lr.loan_summary(book, hot_keys=hot, salt_buckets=5)
