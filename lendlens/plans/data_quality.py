@@ -250,3 +250,32 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY rows DESC, loan_id ASC NULLS FIRST) AS I
 FROM (SELECT loan_id, COUNT(*) AS rows FROM loan_repayment GROUP BY loan_id) c
 QUALIFY ROW_NUMBER() OVER (ORDER BY rows DESC, loan_id ASC NULLS FIRST) <= 20
 """
+
+CONFLICTING_KEY_COPIES_SQL = """
+WITH b AS (SELECT DISTINCT * FROM borrower_table WHERE borrower_id IS NOT NULL),
+bv AS (SELECT borrower_id, COUNT(*) AS versions FROM b GROUP BY 1 HAVING COUNT(*) >= 2),
+bc AS (
+  SELECT b.borrower_id AS id, bv.versions, c.column_name, c.value
+  FROM b JOIN bv ON b.borrower_id = bv.borrower_id,
+  LATERAL (VALUES ('state', b.state), ('city', b.city), ('zip_code', b.zip_code),
+                  ('borrower_credit_score', b.borrower_credit_score)) c(column_name, value)
+),
+l AS (SELECT DISTINCT * FROM loan_table WHERE loan_id IS NOT NULL),
+lv AS (SELECT loan_id, COUNT(*) AS versions FROM l GROUP BY 1 HAVING COUNT(*) >= 2),
+lc AS (
+  SELECT l.loan_id AS id, lv.versions, c.column_name, c.value
+  FROM l JOIN lv ON l.loan_id = lv.loan_id,
+  LATERAL (VALUES ('borrower_id', l.borrower_id), ('date_of_release', CAST(l.date_of_release AS VARCHAR)),
+                  ('term', CAST(l.term AS VARCHAR)), ('interest_rate', CAST(l.interest_rate AS VARCHAR)),
+                  ('loan_amount', CAST(l.loan_amount AS VARCHAR)), ('down_payment', CAST(l.down_payment AS VARCHAR)),
+                  ('payment_frequency', CAST(l.payment_frequency AS VARCHAR)),
+                  ('maturity_date', CAST(l.maturity_date AS VARCHAR))) c(column_name, value)
+),
+cells AS (
+  SELECT 'borrower_table' AS table_name, * FROM bc UNION ALL SELECT 'loan_table', * FROM lc
+)
+SELECT table_name, id, column_name, versions,
+       COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS "values"
+FROM cells GROUP BY table_name, id, column_name, versions
+HAVING COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1
+"""

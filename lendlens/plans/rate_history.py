@@ -244,3 +244,35 @@ SELECT source_file,
 FROM rate_log
 WHERE "timestamp" IS DISTINCT FROM 'timestamp'
 """
+
+RATE_LOG_COMPACTION_SQL = f"""
+WITH hist AS (
+  SELECT captured_at, currency_from, usd_to_currency_rate, currency_to_usd_rate, currency_to
+  FROM ({RATE_LOG_READ_SQL}) old
+  UNION ALL
+  SELECT CAST(TRY_STRPTIME("timestamp", '%Y-%m-%d %H:%M:%S') AS TIMESTAMP), currency_from,
+         USD_to_currency_rate, currency_to_USD_rate, currency_to
+  FROM ({rates.EXCHANGE_RATE_RECORDS_SQL}) new
+)
+SELECT captured_at, currency_from, usd_to_currency_rate, currency_to_usd_rate, currency_to, COUNT(*) AS copies
+FROM hist GROUP BY ALL
+"""
+
+DAILY_RATE_SUMMARY_SQL = f"""
+WITH h AS (
+  SELECT captured_at, currency_to, usd_to_currency_rate AS r FROM ({RATE_LOG_COMPACTION_SQL}) c
+  WHERE captured_at IS NOT NULL AND currency_from = 'USD' AND usd_to_currency_rate IS NOT NULL
+)
+SELECT CAST(captured_at AS DATE) AS day, currency_to, COUNT(*) AS records, MIN(r) AS low, MAX(r) AS high,
+       AVG(r) AS mean, min({{'t': captured_at, 'r': r}}).r AS open, max({{'t': captured_at, 'r': r}}).r AS close
+FROM h GROUP BY 1, 2
+"""
+
+RATE_LOG_APPEND_SQL = f"""
+SELECT "timestamp", COALESCE(NULLIF(currency_from, ''), '') AS currency_from,
+       TRY_CAST(NULLIF(USD_to_currency_rate, '') AS DOUBLE) AS USD_to_currency_rate,
+       TRY_CAST(NULLIF(currency_to_USD_rate, '') AS DOUBLE) AS currency_to_USD_rate, currency_to
+FROM rate_log WHERE "timestamp" IS DISTINCT FROM 'timestamp'
+UNION ALL
+SELECT * FROM ({rates.EXCHANGE_RATE_RECORDS_SQL}) new
+"""

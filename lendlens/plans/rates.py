@@ -387,13 +387,14 @@ def run_collector_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
-_QUOTES_SQL = """
+_QUOTES_TEMPLATE = """
 WITH codes AS (
   SELECT DISTINCT currency_code FROM tracked_currencies WHERE enabled
 ), runs AS (
   SELECT *, CASE WHEN json_valid(forward) AND json_type(forward) = 'OBJECT'
-                 THEN forward END AS fwd
-  FROM rate_runs
+                 THEN forward END AS fwd,
+         ROW_NUMBER() OVER () AS run_key
+  FROM {source}
 ), quotes AS (
   SELECT r.*, q.quote, q.pos
   FROM runs r,
@@ -414,6 +415,8 @@ WITH codes AS (
 )
 """
 
+_QUOTES_SQL = _QUOTES_TEMPLATE.format(source="rate_runs")
+
 EXCHANGE_RATE_RECORDS_SQL = (
     _QUOTES_SQL
     + """
@@ -451,3 +454,35 @@ GROUP BY 1, 2
 HAVING COUNT(DISTINCT collector) >= 2 AND (MAX(usd_rate) - MIN(usd_rate)) / MIN(usd_rate) > 0.005
 """
 )
+
+_DISTINCT_QUOTES_SQL = _QUOTES_TEMPLATE.format(source="(SELECT DISTINCT * FROM rate_runs)")
+
+CROSS_RATES_SQL = (
+    _DISTINCT_QUOTES_SQL
+    + """
+, firsts AS (
+  SELECT run_key, run_id, fetched_at, landed_at, currency_to, usd_rate FROM rated
+  WHERE usd_rate > 0
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY run_key, currency_to ORDER BY pos) = 1
+)
+SELECT a.run_id,
+       strftime(CAST(COALESCE(a.fetched_at, a.landed_at) AT TIME ZONE 'UTC' AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') AS timestamp,
+       a.currency_to AS from_currency, b.currency_to AS to_currency, b.usd_rate / a.usd_rate AS cross_rate
+FROM firsts a JOIN firsts b ON a.run_key = b.run_key AND a.currency_to <> b.currency_to
+"""
+)
+
+QUOTE_COVERAGE_SQL = """
+WITH codes AS (
+  SELECT list(DISTINCT currency_code ORDER BY currency_code) AS c FROM tracked_currencies WHERE enabled
+), runs AS (
+  SELECT run_id, collector, json_extract_string(forward, '$.to[*].quotecurrency') AS q
+  FROM (SELECT DISTINCT * FROM rate_runs) r
+  WHERE json_valid(forward) AND json_type(forward) = 'OBJECT' AND json_type(forward, '$.to') = 'ARRAY'
+    AND json_array_length(forward, '$.to') > 0
+)
+SELECT run_id, collector,
+       list_sort(list_filter(codes.c, lambda x: NOT list_contains(q, x))) AS missing,
+       list_sort(list_distinct(list_filter(q, lambda x: x IS NOT NULL AND NOT list_contains(codes.c, x)))) AS extra
+FROM runs, codes
+"""
