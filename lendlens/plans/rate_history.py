@@ -276,3 +276,33 @@ FROM rate_log WHERE "timestamp" IS DISTINCT FROM 'timestamp'
 UNION ALL
 SELECT * FROM ({rates.EXCHANGE_RATE_RECORDS_SQL}) new
 """
+
+ROLLING_RATE_VOLATILITY_SQL = f"""
+WITH s AS ({DAILY_RATE_SUMMARY_SQL}),
+r AS (SELECT day, currency_to, ln(close / LAG(close) OVER (PARTITION BY currency_to ORDER BY day)) AS ret FROM s)
+SELECT day, currency_to, COUNT(ret) OVER w AS returns,
+       CASE WHEN COUNT(ret) OVER w >= 10 THEN stddev_samp(ret) OVER w END AS volatility
+FROM r WINDOW w AS (PARTITION BY currency_to ORDER BY day RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+DAILY_RATE_FILL_SQL = f"""
+WITH h AS (
+  SELECT * FROM ({RATE_LOG_COMPACTION_SQL}) c WHERE captured_at IS NOT NULL AND currency_from = 'USD'
+), span AS (
+  SELECT MAX(CAST(captured_at AS DATE)) AS hi FROM h
+), daily AS (
+  SELECT currency_to, CAST(captured_at AS DATE) AS day,
+         max({{'t': captured_at, 'r': usd_to_currency_rate}}) AS p
+  FROM h
+  WHERE usd_to_currency_rate IS NOT NULL
+    AND currency_to IN (SELECT currency_code FROM tracked_currencies WHERE enabled)
+  GROUP BY 1, 2
+), grid AS (
+  SELECT f.currency_to, CAST(d AS DATE) AS day
+  FROM (SELECT currency_to, MIN(day) AS first_day FROM daily GROUP BY 1) f, span,
+       generate_series(f.first_day, span.hi, INTERVAL 1 DAY) t(d)
+)
+SELECT g.day, g.currency_to, d.p.r AS rate, d.p.t AS observed_at,
+       CAST(g.day - CAST(d.p.t AS DATE) AS INTEGER) AS days_stale
+FROM grid g ASOF JOIN daily d ON g.currency_to = d.currency_to AND g.day >= d.day
+"""

@@ -486,3 +486,44 @@ SELECT run_id, collector,
        list_sort(list_distinct(list_filter(q, lambda x: x IS NOT NULL AND NOT list_contains(codes.c, x)))) AS extra
 FROM runs, codes
 """
+
+RATE_CHANGE_ALERTS_SQL = (
+    _DISTINCT_QUOTES_SQL
+    + """
+, firsts AS (
+  SELECT run_key, run_id, collector, COALESCE(fetched_at, landed_at) AS cap_at, currency_to, usd_rate FROM rated
+  WHERE usd_rate > 0
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY run_key, currency_to ORDER BY pos) = 1
+), seq AS (
+  SELECT *, LAG(usd_rate) OVER w AS prev_rate, LAG(cap_at) OVER w AS prev_at
+  FROM firsts WINDOW w AS (PARTITION BY collector, currency_to ORDER BY cap_at, run_id)
+)
+SELECT collector, currency_to, prev_at AS previous_at, cap_at AS current_at, prev_rate AS previous_rate,
+       usd_rate AS current_rate, usd_rate / prev_rate - 1 AS change
+FROM seq WHERE prev_rate IS NOT NULL AND abs(usd_rate / prev_rate - 1) > 0.02
+"""
+)
+
+MISSED_CAPTURE_SLOTS_SQL = (
+    _QUOTES_SQL
+    + """
+, slots AS (
+  SELECT collector, run_id, to_timestamp(floor(epoch(COALESCE(fetched_at, landed_at)) / 3600) * 3600) AS slot_start,
+         run_key IN (SELECT run_key FROM quotes) AS served
+  FROM runs
+), stats AS (
+  SELECT collector, slot_start, bool_or(served) AS served, COUNT(DISTINCT run_id) AS attempts
+  FROM slots GROUP BY 1, 2
+), span AS (
+  SELECT collector, MIN(slot_start) AS first_slot, MAX(slot_start) AS last_slot FROM stats WHERE served GROUP BY 1
+), expected AS (
+  SELECT s.collector, to_timestamp(epoch(CAST(d AS DATE)) + h * 3600) AS slot_start, s.first_slot, s.last_slot
+  FROM span s,
+       generate_series(CAST(s.first_slot AT TIME ZONE 'UTC' AS DATE), CAST(s.last_slot AT TIME ZONE 'UTC' AS DATE), INTERVAL 1 DAY) t(d),
+       (VALUES (1), (23)) hrs(h)
+)
+SELECT e.collector, e.slot_start, COALESCE(st.attempts, 0) AS attempts
+FROM expected e LEFT JOIN stats st ON st.collector = e.collector AND st.slot_start = e.slot_start
+WHERE e.slot_start BETWEEN e.first_slot AND e.last_slot AND NOT COALESCE(st.served, false)
+"""
+)

@@ -182,3 +182,11 @@ def run_streaming_loan_file_ingest(spark: SparkSession, data_dir: str) -> DataFr
         "file_name", "line_number", "target_table", "status", "reason"
     )
 
+
+
+STREAMING_DAILY_COLLECTIONS_SQL = """
+SELECT date_paid, COUNT(*) AS payments, SUM(CAST(amount_paid AS DOUBLE)) AS received,
+       COUNT(DISTINCT loan_id) AS loans
+FROM loan_repayment WHERE date_paid IS NOT NULL AND amount_paid IS NOT NULL
+GROUP BY date_paid
+"""

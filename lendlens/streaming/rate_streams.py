@@ -165,3 +165,9 @@ def run_streaming_daily_rate_window(spark: SparkSession, data_dir: str) -> DataF
         stream_table(spark, data_dir, "rate_runs"), _codes(spark, data_dir), f"{work}/out", f"{work}/checkpoint"
     )
     return read_daily_rate_window(spark, f"{work}/out")
+
+
+STREAMING_RUN_DEDUP_SQL = """
+SELECT run_id, collector, fetched_at, landed_at FROM rate_runs WHERE run_id IS NOT NULL
+QUALIFY ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY landed_at, fetched_at, collector) = 1
+"""

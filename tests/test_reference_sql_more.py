@@ -6,6 +6,8 @@ from lendlens.plans import arrears as ar
 from lendlens.plans import data_quality as dq
 from lendlens.plans import rate_history as rh
 from lendlens.plans import rates
+from lendlens.streaming import loan_streams as ls
+from lendlens.streaming import rate_streams as rs
 
 from compare import assert_same_rows
 
@@ -24,6 +26,12 @@ from compare import assert_same_rows
         (rh.run_daily_rate_summary, rh.DAILY_RATE_SUMMARY_SQL),
         (rh.run_rate_log_append, rh.RATE_LOG_APPEND_SQL),
         (dq.run_conflicting_key_copies, dq.CONFLICTING_KEY_COPIES_SQL),
+        (rates.run_rate_change_alerts, rates.RATE_CHANGE_ALERTS_SQL),
+        (rates.run_missed_capture_slots, rates.MISSED_CAPTURE_SLOTS_SQL),
+        (rh.run_rolling_rate_volatility, rh.ROLLING_RATE_VOLATILITY_SQL),
+        (rh.run_daily_rate_fill, rh.DAILY_RATE_FILL_SQL),
+        (rs.run_streaming_run_dedup, rs.STREAMING_RUN_DEDUP_SQL),
+        (ls.run_streaming_daily_collections, ls.STREAMING_DAILY_COLLECTIONS_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
