@@ -48,11 +48,10 @@ def salted_inner_join(
 
     Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``;
     rows of ``small`` with a hot key are repeated once per salt. Cold keys
-    keep salt 0, so they cost nothing extra. ``small`` is partitioned by
-    (key, salt): a shuffle join then needs no further exchange on that side,
-    and if the runtime plan broadcasts ``big`` instead, the join still runs
-    on partitions that split every hot key. The result equals
-    ``big.join(small, key)``.
+    keep salt 0, so they cost nothing extra. The join is hinted as a
+    sort-merge join so that both sides are shuffled by (key, salt): a
+    broadcast of ``big`` would leave each hot key's output in one task. The
+    result equals ``big.join(small, key)``.
     """
     if not keys or buckets <= 1:
         return big.join(small, key)
@@ -69,5 +68,4 @@ def salted_inner_join(
             )
         ),
     )
-    small_s = small_s.repartition(key, SALT)
-    return big_s.join(small_s, [key, SALT]).drop(SALT)
+    return big_s.join(small_s.hint("merge"), [key, SALT]).drop(SALT)
