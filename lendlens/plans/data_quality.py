@@ -279,3 +279,18 @@ SELECT table_name, id, column_name, versions,
 FROM cells GROUP BY table_name, id, column_name, versions
 HAVING COUNT(DISTINCT value) + MAX(CASE WHEN value IS NULL THEN 1 ELSE 0 END) > 1
 """
+
+LOAN_TERMS_CONSISTENCY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM loan_table)
+SELECT loan_id, 'instalment' AS check_name, printf('%.2f', loan_amount / term) AS expected,
+       CAST(payment_frequency AS VARCHAR) AS actual
+FROM d
+WHERE term IS NOT NULL AND payment_frequency IS NOT NULL AND term > 0
+  AND abs(CAST(payment_frequency AS DOUBLE) - loan_amount / term) > 1
+UNION ALL
+SELECT loan_id, 'maturity', strftime(last_day(date_trunc('month', date_of_release) + to_months(term)), '%Y-%m-%d'),
+       strftime(maturity_date, '%Y-%m-%d')
+FROM d
+WHERE date_of_release IS NOT NULL AND term IS NOT NULL AND maturity_date IS NOT NULL
+  AND maturity_date <> last_day(date_trunc('month', date_of_release) + to_months(term))
+"""

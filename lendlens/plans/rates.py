@@ -390,7 +390,7 @@ def run_collector_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 _QUOTES_TEMPLATE = """
 WITH codes AS (
   SELECT DISTINCT currency_code FROM tracked_currencies WHERE enabled
-), runs AS (
+), runs AS MATERIALIZED (
   SELECT *, CASE WHEN json_valid(forward) AND json_type(forward) = 'OBJECT'
                  THEN forward END AS fwd,
          ROW_NUMBER() OVER () AS run_key
@@ -527,3 +527,62 @@ FROM expected e LEFT JOIN stats st ON st.collector = e.collector AND st.slot_sta
 WHERE e.slot_start BETWEEN e.first_slot AND e.last_slot AND NOT COALESCE(st.served, false)
 """
 )
+
+# Run validation stated directly: the first failing check of each run, in
+# the order malformed body, error body, missing quotes, empty quotes,
+# provider timestamp, no tracked quote, rate, inverse rate.
+_VALIDATION_CTES = """
+WITH codes AS (
+  SELECT DISTINCT currency_code FROM tracked_currencies WHERE enabled
+), runs AS MATERIALIZED (
+  SELECT *, CASE WHEN json_valid(forward) THEN json_type(forward) = 'OBJECT' ELSE false END AS ok_json,
+         CASE WHEN json_valid(forward) AND json_type(forward) = 'OBJECT' THEN forward END AS fwd,
+         ROW_NUMBER() OVER () AS run_key
+  FROM {source} r
+), quotes AS (
+  SELECT run_key, inverse, q.quote,
+         json_extract_string(q.quote, '$.quotecurrency') AS currency_to,
+         TRY_CAST(json_extract_string(q.quote, '$.mid') AS DOUBLE) AS usd_rate,
+         TRY_CAST(json_extract_string(
+            list_filter(inverse, lambda b: json_valid(b) AND json_type(b) = 'OBJECT'
+                        AND json_extract_string(b, '$.from') = json_extract_string(q.quote, '$.quotecurrency'))[1],
+            '$.to[0].mid') AS DOUBLE) AS inverse_rate
+  FROM runs, LATERAL (SELECT UNNEST(CASE WHEN json_type(fwd, '$.to') = 'ARRAY'
+                                          THEN json_extract(fwd, '$.to[*]') END) AS quote) q
+  WHERE json_type(fwd, '$.to') = 'ARRAY'
+    AND json_extract_string(q.quote, '$.quotecurrency') IN (SELECT currency_code FROM codes)
+), checked AS (
+  SELECT run_key, bool_or(usd_rate IS NULL) AS bad_rate, bool_or(inverse_rate IS NULL) AS bad_inverse
+  FROM quotes GROUP BY run_key
+), status AS (
+  SELECT r.run_key, r.run_id, r.collector, r.fetched_at, r.landed_at, r.fwd,
+    CASE
+      WHEN NOT r.ok_json THEN 'malformed_forward'
+      WHEN (json_extract_string(r.fwd, '$.code') IS NOT NULL OR json_extract_string(r.fwd, '$.message') IS NOT NULL)
+           AND COALESCE(json_type(r.fwd, '$.to'), 'NULL') = 'NULL' THEN 'error_body'
+      WHEN COALESCE(json_type(r.fwd, '$.to'), 'NULL') = 'NULL' THEN 'missing_to'
+      WHEN json_array_length(r.fwd, '$.to') = 0 THEN 'empty_to'
+      WHEN NOT COALESCE(regexp_full_match(json_extract_string(r.fwd, '$.timestamp'),
+                                          '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+                        AND TRY_STRPTIME(json_extract_string(r.fwd, '$.timestamp'), '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL,
+                        false) THEN 'bad_provider_timestamp'
+      WHEN c.run_key IS NULL THEN 'no_tracked_quote'
+      WHEN c.bad_rate THEN 'missing_rate'
+      WHEN c.bad_inverse THEN 'missing_inverse'
+      ELSE 'ok'
+    END AS status
+  FROM runs r LEFT JOIN checked c ON r.run_key = c.run_key
+)
+"""
+
+RATE_RUN_VALIDATION_SQL = _VALIDATION_CTES.format(source="(SELECT DISTINCT * FROM rate_runs)") + """
+SELECT run_id, collector, fetched_at, landed_at, status FROM status
+"""
+
+EXCHANGE_RATE_RECORDS_STRICT_SQL = _VALIDATION_CTES.format(source="rate_runs") + """
+SELECT strftime(CAST(COALESCE(s.fetched_at, s.landed_at) AT TIME ZONE 'UTC' AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') AS timestamp,
+       COALESCE(json_extract_string(s.fwd, '$.from'), '') AS currency_from,
+       q.usd_rate AS USD_to_currency_rate, q.inverse_rate AS currency_to_USD_rate, q.currency_to
+FROM quotes q JOIN status s ON q.run_key = s.run_key
+WHERE s.status = 'ok'
+"""
