@@ -13,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Read-side marker for unquoted empty fields: nulls are written as nothing
+# and empty strings as "", and this marker keeps the two apart on reading.
+NULL_MARKER = "\u0000null\u0000"
+
 _TEXT_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -62,8 +66,9 @@ def report_csv_read(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
+        .option("multiLine", True)
         .csv(path)
     )

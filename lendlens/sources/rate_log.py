@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlens import schemas
 from lendlens.functions import dates
+from lendlens.sources.csv_io import NULL_MARKER
 
 _CSV = {
     "sep": ",",
@@ -44,13 +45,27 @@ def append_records(records: DataFrame, path: str) -> None:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read the log back as typed rate records ('' for a missing base currency)."""
-    df = spark.read.schema(schemas.RATE_RECORD).options(**_CSV).option("mode", "FAILFAST").csv(path)
+    df = (
+        spark.read.schema(schemas.RATE_RECORD)
+        .options(**_CSV)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
+        .option("mode", "FAILFAST")
+        .option("multiLine", True)
+        .csv(path)
+    )
     return df.withColumn("currency_from", F.coalesce("currency_from", F.lit("")))
 
 
 def stream_records(spark: SparkSession, path: str) -> DataFrame:
     """The log folder as a stream of typed records (for downstream jobs)."""
-    return spark.readStream.schema(schemas.RATE_RECORD).options(**_CSV).csv(path)
+    return (
+        spark.readStream.schema(schemas.RATE_RECORD)
+        .options(**_CSV)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
+        .csv(path)
+    )
 
 
 def _blank_to_null(c: str):
