@@ -57,3 +57,8 @@ def provider_timestamp_ok(body: Column) -> Column:
         & F.try_to_timestamp(ts, F.lit("yyyy-MM-dd'T'HH:mm:ssX")).isNotNull(),
         F.lit(False),
     )
+
+
+def currency_list_string(codes: Column) -> Column:
+    """The codes of an array joined with a comma and a space, e.g. 'KES, UGX'."""
+    return F.array_join(codes, ", ")

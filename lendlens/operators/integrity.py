@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def row_multiplicity(df: DataFrame) -> DataFrame:
@@ -100,3 +101,28 @@ def conflicting_copies(df: DataFrame, key: str, table_name: str) -> DataFrame:
             F.col("values").cast("bigint"),
         )
     )
+
+
+def type_violations(raw: DataFrame, schema: T.StructType, row_key: list[str]) -> DataFrame:
+    """(row key, column, value) for every text field that does not fit its type.
+
+    ``raw`` holds the columns of ``schema`` as text (as loaded from a file);
+    a field fails when it is present and does not parse as its declared type
+    under the delivery rules (signed integers in range, decimal or exponent
+    numbers, ``M/d/yyyy`` dates naming a real day).
+    """
+    from lendlens.sources.delivery import fits
+
+    checks = F.array(
+        *[
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.col(f.name).cast("string").alias("value"),
+                (~fits(F.col(f.name).cast("string"), f.dataType)).alias("bad"),
+            )
+            for f in schema.fields
+        ]
+    )
+    return raw.select(*row_key, F.explode(F.filter(checks, lambda c: c["bad"])).alias("_c")).select(
+        *row_key, "_c.column_name", "_c.value"
+    )

@@ -114,3 +114,21 @@ def test_payment_quantiles_within_rank_error(spark, medium_dir):
             lo = sum(1 for x in xs if x < v) + 1
             hi = sum(1 for x in xs if x <= v)
             assert lo <= (q + 0.01) * n + 1 and hi >= (q - 0.01) * n - 1
+
+
+def test_generic_type_violations(spark):
+    # Made-up raw text rows with one bad date and one fractional term.
+    raw = spark.createDataFrame(
+        [("1", "L1", "b1", "2/30/2024", "12"), ("2", "L2", "b1", "1/5/2024", "1.5"), ("3", "L3", None, None, None)],
+        "row string, loan_id string, borrower_id string, date_of_release string, term string",
+    )
+    schema = schemas.LOAN.__class__([f for f in schemas.LOAN.fields if f.name in ("loan_id", "borrower_id", "date_of_release", "term")])
+    got = sorted(tuple(r) for r in integrity.type_violations(raw, schema, ["row"]).collect())
+    assert got == [("1", "date_of_release", "2/30/2024"), ("2", "term", "1.5")]
+
+
+def test_currency_list_string(spark):
+    from lendlens.functions.payload import currency_list_string
+
+    df = spark.createDataFrame([(["KES", "UGX", "NGN"],)], "codes array<string>")
+    assert df.select(currency_list_string(F.col("codes"))).first()[0] == "KES, UGX, NGN"
