@@ -234,3 +234,113 @@ def run_nightly_loan_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), one statement per delivered table. Fields
+# are tokenised as runs of non-comma characters or quoted segments, which
+# agrees with splitting on commas outside quotes for balanced quotes.
+
+_LINES_SQL = """
+WITH lines AS (SELECT DISTINCT file_name, line_number, line_text FROM loan_file_lines),
+prep AS (
+  SELECT *, CASE WHEN ends_with(t0, chr(13)) THEN left(t0, length(t0) - 1) ELSE t0 END AS t
+  FROM (SELECT *, CASE WHEN starts_with(line_text, chr(65279)) THEN substr(line_text, 2) ELSE line_text END AS t0
+        FROM lines) x
+),
+parsed AS (
+  SELECT file_name, line_number, line_text,
+         list_transform(regexp_extract_all(',' || t, ',((?:[^,"]|"[^"]*")*)', 1),
+                        lambda x: nullif(trim(replace(x, '"', ''), ' '), '')) AS f
+  FROM prep
+)
+"""
+
+
+def _fits_sql(v: str, data_type) -> str:
+    name = data_type.typeName()
+    if name in ("integer", "long"):
+        sql_type = "INTEGER" if name == "integer" else "BIGINT"
+        return f"({v} IS NULL OR (regexp_full_match({v}, '[+-]?[0-9]+') AND TRY_CAST({v} AS {sql_type}) IS NOT NULL))"
+    if name in ("float", "double"):
+        return f"({v} IS NULL OR regexp_full_match({v}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'))"
+    if name == "date":
+        return (
+            f"({v} IS NULL OR (regexp_full_match({v}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+            f"AND TRY_STRPTIME({v}, '%m/%d/%Y') IS NOT NULL))"
+        )
+    return "true"
+
+
+def _typed_sql(v: str, data_type) -> str:
+    name = data_type.typeName()
+    if name == "date":
+        return f"CAST(TRY_STRPTIME({v}, '%m/%d/%Y') AS DATE)"
+    if name == "string":
+        return v
+    sql_type = {"integer": "INTEGER", "long": "BIGINT", "float": "FLOAT", "double": "DOUBLE"}[name]
+    return f"TRY_CAST({v} AS {sql_type})"
+
+
+def _file_load_sql(table: str) -> str:
+    fields = delivery.TABLE_SCHEMAS[table].fields
+    header = ", ".join(f"'{f.name}'" for f in fields)
+    checks = [f"len(f) = {len(fields)}"]
+    if table in delivery.KEYED_TABLES:
+        checks.append("f[1] IS NOT NULL")
+    checks += [_fits_sql(f"f[{i + 1}]", f.dataType) for i, f in enumerate(fields)]
+    cols = ", ".join(f"{_typed_sql(f'f[{i + 1}]', f.dataType)} AS {f.name}" for i, f in enumerate(fields))
+    return (
+        _LINES_SQL
+        + f"SELECT {cols}, file_name, line_number FROM parsed\n"
+        + f"WHERE starts_with(file_name, '{table}_') AND f <> [{header}]\n  AND "
+        + "\n  AND ".join(checks)
+    )
+
+
+BORROWER_FILE_LOAD_SQL = _file_load_sql("borrower_table")
+LOAN_FILE_LOAD_SQL = _file_load_sql("loan_table")
+SCHEDULE_FILE_LOAD_SQL = _file_load_sql("payment_schedule")
+REPAYMENT_FILE_LOAD_SQL = _file_load_sql("loan_repayment")
+
+
+def _reason_sql(table: str) -> str:
+    fields = delivery.TABLE_SCHEMAS[table].fields
+    whens = [f"WHEN len(f) <> {len(fields)} THEN 'field_count'"]
+    if table in delivery.KEYED_TABLES:
+        whens.append("WHEN f[1] IS NULL THEN 'missing_key'")
+    whens += [
+        f"WHEN NOT {_fits_sql(f'f[{i + 1}]', f.dataType)} THEN 'bad_value:{f.name}'" for i, f in enumerate(fields)
+    ]
+    header = ", ".join(f"'{f.name}'" for f in fields)
+    return (
+        f"SELECT file_name, line_number, line_text, CASE {' '.join(whens)} END AS reason FROM parsed\n"
+        f"WHERE starts_with(file_name, '{table}_') AND f <> [{header}]"
+    )
+
+
+_KNOWN_PREFIX_SQL = " OR ".join(f"starts_with(file_name, '{t}_')" for t in delivery.TABLE_SCHEMAS)
+
+FILE_LINE_QUARANTINE_SQL = (
+    _LINES_SQL
+    + "SELECT * FROM (\n"
+    + "\nUNION ALL\n".join(_reason_sql(t) for t in delivery.TABLE_SCHEMAS)
+    + f"\nUNION ALL\nSELECT file_name, line_number, line_text, 'unknown_file' FROM parsed WHERE NOT ({_KNOWN_PREFIX_SQL})\n"
+    + ") q WHERE reason IS NOT NULL"
+)
+
+
+def _violations_sql(table: str) -> str:
+    fields = delivery.TABLE_SCHEMAS[table].fields
+    header = ", ".join(f"'{f.name}'" for f in fields)
+    cells = ", ".join(
+        f"('{f.name}', f[{i + 1}], NOT {_fits_sql(f'f[{i + 1}]', f.dataType)})" for i, f in enumerate(fields)
+    )
+    return (
+        "SELECT p.file_name, p.line_number, c.column_name, c.value FROM parsed p, "
+        f"LATERAL (VALUES {cells.replace('f[', 'p.f[')}) c(column_name, value, bad)\n"
+        f"WHERE starts_with(p.file_name, '{table}_') AND p.f <> [{header}] AND len(p.f) = {len(fields)} AND c.bad"
+    )
+
+
+FILE_TYPE_VIOLATIONS_SQL = _LINES_SQL + "\nUNION ALL\n".join(_violations_sql(t) for t in delivery.TABLE_SCHEMAS)

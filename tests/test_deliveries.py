@@ -149,3 +149,23 @@ def test_nightly_run(spark, medium_dir):
     assert set(counts) == {"borrower_table", "loan_table", "payment_schedule", "loan_repayment",
                            "loan_summary", "missed_payments", "loan_risk_report", "quarantine"}
     assert counts["quarantine"] == dl.run_file_line_quarantine(spark, medium_dir).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (dl.run_borrower_file_load, dl.BORROWER_FILE_LOAD_SQL),
+        (dl.run_loan_file_load, dl.LOAN_FILE_LOAD_SQL),
+        (dl.run_schedule_file_load, dl.SCHEDULE_FILE_LOAD_SQL),
+        (dl.run_repayment_file_load, dl.REPAYMENT_FILE_LOAD_SQL),
+        (dl.run_file_line_quarantine, dl.FILE_LINE_QUARANTINE_SQL),
+        (dl.run_file_type_violations, dl.FILE_TYPE_VIOLATIONS_SQL),
+    ],
+    ids=lambda x: getattr(x, "__name__", "sql"),
+)
+def test_file_loads_match_reference_sql(spark, data_root, folder, job, sql):
+    from compare import assert_same_rows
+
+    data_dir = f"{data_root}/{folder}"
+    assert_same_rows(job(spark, data_dir), data_dir, sql)
