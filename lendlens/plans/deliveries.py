@@ -344,3 +344,53 @@ def _violations_sql(table: str) -> str:
 
 
 FILE_TYPE_VIOLATIONS_SQL = _LINES_SQL + "\nUNION ALL\n".join(_violations_sql(t) for t in delivery.TABLE_SCHEMAS)
+
+
+def _winners_sql(load_sql: str, key: str) -> str:
+    return (
+        f"SELECT * FROM ({load_sql}) d WHERE {key} IS NOT NULL "
+        f"QUALIFY ROW_NUMBER() OVER (PARTITION BY {key} ORDER BY file_name DESC, line_number DESC) = 1"
+    )
+
+
+BORROWER_DELIVERY_UPSERT_SQL = f"""
+WITH w AS ({_winners_sql(BORROWER_FILE_LOAD_SQL, "borrower_id")})
+SELECT * FROM borrower_table b WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.borrower_id = b.borrower_id)
+UNION ALL
+SELECT borrower_id, state, city, zip_code, borrower_credit_score FROM w
+"""
+
+LOAN_DELIVERY_UPSERT_SQL = f"""
+WITH w AS ({_winners_sql(LOAN_FILE_LOAD_SQL, "loan_id")}),
+known AS (
+  SELECT borrower_id FROM borrower_table
+  UNION SELECT borrower_id FROM ({BORROWER_FILE_LOAD_SQL}) nb
+),
+admitted AS (
+  SELECT * FROM w WHERE borrower_id IS NULL OR borrower_id IN (SELECT borrower_id FROM known WHERE borrower_id IS NOT NULL)
+)
+SELECT * FROM loan_table l WHERE NOT EXISTS (SELECT 1 FROM admitted a WHERE a.loan_id = l.loan_id)
+UNION ALL
+SELECT loan_id, borrower_id, date_of_release, term, interest_rate, loan_amount, down_payment,
+       payment_frequency, maturity_date FROM admitted
+"""
+
+
+def _append_sql(table: str, load_sql: str, key: str) -> str:
+    cols = ", ".join(f.name for f in delivery.TABLE_SCHEMAS[table].fields)
+    return f"""
+WITH w AS ({_winners_sql(load_sql, key)}),
+known_loans AS (
+  SELECT loan_id FROM loan_table WHERE loan_id IS NOT NULL
+  UNION SELECT loan_id FROM ({LOAN_FILE_LOAD_SQL}) nl WHERE loan_id IS NOT NULL
+)
+SELECT {cols} FROM {table}
+UNION ALL
+SELECT {cols} FROM w
+WHERE {key} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)
+  AND (loan_id IS NULL OR loan_id IN (SELECT loan_id FROM known_loans))
+"""
+
+
+SCHEDULE_DELIVERY_APPEND_SQL = _append_sql("payment_schedule", SCHEDULE_FILE_LOAD_SQL, "schedule_id")
+REPAYMENT_DELIVERY_APPEND_SQL = _append_sql("loan_repayment", REPAYMENT_FILE_LOAD_SQL, "payment_id")

@@ -161,6 +161,10 @@ def test_nightly_run(spark, medium_dir):
         (dl.run_repayment_file_load, dl.REPAYMENT_FILE_LOAD_SQL),
         (dl.run_file_line_quarantine, dl.FILE_LINE_QUARANTINE_SQL),
         (dl.run_file_type_violations, dl.FILE_TYPE_VIOLATIONS_SQL),
+        (dl.run_borrower_delivery_upsert, dl.BORROWER_DELIVERY_UPSERT_SQL),
+        (dl.run_loan_delivery_upsert, dl.LOAN_DELIVERY_UPSERT_SQL),
+        (dl.run_schedule_delivery_append, dl.SCHEDULE_DELIVERY_APPEND_SQL),
+        (dl.run_repayment_delivery_append, dl.REPAYMENT_DELIVERY_APPEND_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
