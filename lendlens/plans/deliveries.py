@@ -394,3 +394,21 @@ WHERE {key} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)
 
 SCHEDULE_DELIVERY_APPEND_SQL = _append_sql("payment_schedule", SCHEDULE_FILE_LOAD_SQL, "schedule_id")
 REPAYMENT_DELIVERY_APPEND_SQL = _append_sql("loan_repayment", REPAYMENT_FILE_LOAD_SQL, "payment_id")
+
+NIGHTLY_LOAN_REPORTING_SQL = f"""
+WITH m_b AS (SELECT * FROM ({BORROWER_DELIVERY_UPSERT_SQL}) x),
+m_l AS (SELECT * FROM ({LOAN_DELIVERY_UPSERT_SQL}) x),
+m_s AS (SELECT * FROM ({SCHEDULE_DELIVERY_APPEND_SQL}) x),
+m_r AS (SELECT * FROM ({REPAYMENT_DELIVERY_APPEND_SQL}) x),
+pairs AS (SELECT m_l.loan_id FROM m_b JOIN m_l ON m_b.borrower_id = m_l.borrower_id)
+SELECT 'borrower_table' AS artefact, (SELECT COUNT(*) FROM m_b) AS rows
+UNION ALL SELECT 'loan_table', (SELECT COUNT(*) FROM m_l)
+UNION ALL SELECT 'payment_schedule', (SELECT COUNT(*) FROM m_s)
+UNION ALL SELECT 'loan_repayment', (SELECT COUNT(*) FROM m_r)
+UNION ALL SELECT 'quarantine', (SELECT COUNT(*) FROM ({FILE_LINE_QUARANTINE_SQL}) q)
+UNION ALL SELECT 'loan_summary', (
+  SELECT COUNT(*) FROM pairs p LEFT JOIN m_s s ON p.loan_id = s.loan_id LEFT JOIN m_r r ON s.loan_id = r.loan_id)
+UNION ALL SELECT 'missed_payments', (
+  SELECT COUNT(*) FROM pairs p WHERE p.loan_id IN (SELECT loan_id FROM m_s WHERE loan_id IS NOT NULL))
+UNION ALL SELECT 'loan_risk_report', (SELECT COUNT(*) FROM pairs)
+"""

@@ -165,6 +165,7 @@ def test_nightly_run(spark, medium_dir):
         (dl.run_loan_delivery_upsert, dl.LOAN_DELIVERY_UPSERT_SQL),
         (dl.run_schedule_delivery_append, dl.SCHEDULE_DELIVERY_APPEND_SQL),
         (dl.run_repayment_delivery_append, dl.REPAYMENT_DELIVERY_APPEND_SQL),
+        (dl.run_nightly_loan_reporting, dl.NIGHTLY_LOAN_REPORTING_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
