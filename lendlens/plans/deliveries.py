@@ -241,7 +241,7 @@ def run_nightly_loan_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
 # are tokenised as runs of non-comma characters or quoted segments, which
 # agrees with splitting on commas outside quotes for balanced quotes.
 
-_LINES_SQL = """
+LINES_SQL = """
 WITH lines AS (SELECT DISTINCT file_name, line_number, line_text FROM loan_file_lines),
 prep AS (
   SELECT *, CASE WHEN ends_with(t0, chr(13)) THEN left(t0, length(t0) - 1) ELSE t0 END AS t
@@ -291,7 +291,7 @@ def _file_load_sql(table: str) -> str:
     checks += [_fits_sql(f"f[{i + 1}]", f.dataType) for i, f in enumerate(fields)]
     cols = ", ".join(f"{_typed_sql(f'f[{i + 1}]', f.dataType)} AS {f.name}" for i, f in enumerate(fields))
     return (
-        _LINES_SQL
+        LINES_SQL
         + f"SELECT {cols}, file_name, line_number FROM parsed\n"
         + f"WHERE starts_with(file_name, '{table}_') AND f <> [{header}]\n  AND "
         + "\n  AND ".join(checks)
@@ -304,7 +304,8 @@ SCHEDULE_FILE_LOAD_SQL = _file_load_sql("payment_schedule")
 REPAYMENT_FILE_LOAD_SQL = _file_load_sql("loan_repayment")
 
 
-def _reason_sql(table: str) -> str:
+def reason_case_sql(table: str) -> str:
+    """The first failing rule of a parsed line ``f`` of ``table``, or null."""
     fields = delivery.TABLE_SCHEMAS[table].fields
     whens = [f"WHEN len(f) <> {len(fields)} THEN 'field_count'"]
     if table in delivery.KEYED_TABLES:
@@ -312,17 +313,24 @@ def _reason_sql(table: str) -> str:
     whens += [
         f"WHEN NOT {_fits_sql(f'f[{i + 1}]', f.dataType)} THEN 'bad_value:{f.name}'" for i, f in enumerate(fields)
     ]
-    header = ", ".join(f"'{f.name}'" for f in fields)
+    return f"CASE {' '.join(whens)} END"
+
+
+def header_sql(table: str) -> str:
+    return "[" + ", ".join(f"'{f.name}'" for f in delivery.TABLE_SCHEMAS[table].fields) + "]"
+
+
+def _reason_sql(table: str) -> str:
     return (
-        f"SELECT file_name, line_number, line_text, CASE {' '.join(whens)} END AS reason FROM parsed\n"
-        f"WHERE starts_with(file_name, '{table}_') AND f <> [{header}]"
+        f"SELECT file_name, line_number, line_text, {reason_case_sql(table)} AS reason FROM parsed\n"
+        f"WHERE starts_with(file_name, '{table}_') AND f <> {header_sql(table)}"
     )
 
 
 _KNOWN_PREFIX_SQL = " OR ".join(f"starts_with(file_name, '{t}_')" for t in delivery.TABLE_SCHEMAS)
 
 FILE_LINE_QUARANTINE_SQL = (
-    _LINES_SQL
+    LINES_SQL
     + "SELECT * FROM (\n"
     + "\nUNION ALL\n".join(_reason_sql(t) for t in delivery.TABLE_SCHEMAS)
     + f"\nUNION ALL\nSELECT file_name, line_number, line_text, 'unknown_file' FROM parsed WHERE NOT ({_KNOWN_PREFIX_SQL})\n"
@@ -343,7 +351,7 @@ def _violations_sql(table: str) -> str:
     )
 
 
-FILE_TYPE_VIOLATIONS_SQL = _LINES_SQL + "\nUNION ALL\n".join(_violations_sql(t) for t in delivery.TABLE_SCHEMAS)
+FILE_TYPE_VIOLATIONS_SQL = LINES_SQL + "\nUNION ALL\n".join(_violations_sql(t) for t in delivery.TABLE_SCHEMAS)
 
 
 def _winners_sql(load_sql: str, key: str) -> str:

@@ -190,3 +190,28 @@ SELECT date_paid, COUNT(*) AS payments, SUM(CAST(amount_paid AS DOUBLE)) AS rece
 FROM loan_repayment WHERE date_paid IS NOT NULL AND amount_paid IS NOT NULL
 GROUP BY date_paid
 """
+
+
+def _line_status_sql() -> str:
+    from lendlens.plans import deliveries
+    from lendlens.sources.delivery import TABLE_SCHEMAS
+
+    parts = []
+    for table in TABLE_SCHEMAS:
+        header, reason = deliveries.header_sql(table), deliveries.reason_case_sql(table)
+        parts.append(
+            f"SELECT file_name, line_number, '{table}' AS target_table,\n"
+            f"  CASE WHEN f = {header} THEN 'header' WHEN ({reason}) IS NOT NULL THEN 'rejected' ELSE 'loaded' END AS status,\n"
+            f"  CASE WHEN f = {header} THEN NULL ELSE ({reason}) END AS reason\n"
+            f"FROM parsed WHERE starts_with(file_name, '{table}_')"
+        )
+    known = " OR ".join(f"starts_with(file_name, '{t}_')" for t in TABLE_SCHEMAS)
+    parts.append(
+        "SELECT file_name, line_number, CAST(NULL AS VARCHAR), 'rejected', 'unknown_file' "
+        f"FROM parsed WHERE NOT ({known})"
+    )
+    return deliveries.LINES_SQL + "\nUNION ALL\n".join(parts)
+
+
+# One status row per distinct delivered line, stated directly over the lines.
+STREAMING_LOAN_FILE_INGEST_SQL = _line_status_sql()

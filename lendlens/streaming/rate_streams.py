@@ -171,3 +171,13 @@ STREAMING_RUN_DEDUP_SQL = """
 SELECT run_id, collector, fetched_at, landed_at FROM rate_runs WHERE run_id IS NOT NULL
 QUALIFY ROW_NUMBER() OVER (PARTITION BY run_id ORDER BY landed_at, fetched_at, collector) = 1
 """
+
+STREAMING_DAILY_RATE_WINDOW_SQL = (
+    rates._QUOTES_SQL
+    + """
+SELECT CAST(COALESCE(fetched_at, landed_at) AT TIME ZONE 'UTC' AS DATE) AS day, currency_to,
+       COUNT(*) AS records, AVG(usd_rate) AS mean_rate, MIN(usd_rate) AS low, MAX(usd_rate) AS high
+FROM rated WHERE usd_rate IS NOT NULL
+GROUP BY 1, 2
+"""
+)

@@ -32,6 +32,8 @@ from compare import assert_same_rows
         (rh.run_daily_rate_fill, rh.DAILY_RATE_FILL_SQL),
         (rs.run_streaming_run_dedup, rs.STREAMING_RUN_DEDUP_SQL),
         (ls.run_streaming_daily_collections, ls.STREAMING_DAILY_COLLECTIONS_SQL),
+        (ls.run_streaming_loan_file_ingest, ls.STREAMING_LOAN_FILE_INGEST_SQL),
+        (rs.run_streaming_daily_rate_window, rs.STREAMING_DAILY_RATE_WINDOW_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
