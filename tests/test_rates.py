@@ -139,3 +139,13 @@ def test_history_jobs_run(spark, medium_dir):
                 rates.run_rate_run_validation, rates.run_cross_rates, rates.run_rate_change_alerts,
                 rates.run_quote_coverage, rates.run_missed_capture_slots]:
         assert job(spark, medium_dir).count() >= 0
+
+
+def test_forecast_next_slot_is_sane(spark, medium_dir):
+    rows = rh.run_rate_forecast_next_slot(spark, medium_dir).collect()
+    assert rows and len({r.currency_to for r in rows}) == len(rows)
+    for r in rows:
+        assert r.next_slot > r.last_captured_at
+        assert r.next_slot.hour in (1, 23)
+        assert (r.next_slot - r.last_captured_at).total_seconds() <= 2 * 86400
+        assert r.forecast_rate > 0 and abs(r.forecast_rate / r.last_rate - 1) < 0.1
