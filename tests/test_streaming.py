@@ -75,3 +75,41 @@ def test_file_ingest_stream_matches_batch(spark, medium_dir):
     )
     loaded = got.where("status = 'loaded' and target_table = 'loan_repayment'").count()
     assert loaded == deliveries.run_repayment_file_load(spark, medium_dir).count()
+
+
+def test_paid_counts_survive_a_failed_batch(spark, small_dir, tmp_path, monkeypatch):
+    """A call that dies after writing part of a batch is retried without double counting."""
+    from lendlens.streaming import batches
+
+    reps = read_table(spark, small_dir, "loan_repayment")
+    landing = str(tmp_path / "landing")
+    reps.where("date_paid < date'2023-01-01' or date_paid is null").coalesce(1).write.parquet(f"{landing}/a")
+    reps.where("date_paid >= date'2023-01-01'").coalesce(1).write.parquet(f"{landing}/b")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def stream():
+        return spark.readStream.schema(schemas.REPAYMENT).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
+
+    real_write = batches.BatchParts.write
+    calls = {"n": 0}
+
+    def failing_write(self, df, name, batch_id):
+        real_write(self, df, name, batch_id)
+        calls["n"] += 1
+        if batch_id == 1 and calls["n"] == 2:
+            raise RuntimeError("stopped after writing the part, before the batch committed")
+
+    monkeypatch.setattr(batches.BatchParts, "write", failing_write)
+    failed = False
+    try:
+        ls.stream_paid_counts(stream(), out, ck)
+    except Exception:
+        failed = True
+    assert failed and calls["n"] == 2
+    monkeypatch.setattr(batches.BatchParts, "write", real_write)
+    ls.stream_paid_counts(stream(), out, ck)
+    got = batches.BatchParts(out).read(spark, "paid_counts", ls.PAID_COUNTS).groupBy("loan_id").agg(
+        F.sum("paid").alias("paid")
+    )
+    want = loan_reports.paid_payment_counts(reps)
+    assert same_rows(got, want)
