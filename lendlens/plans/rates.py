@@ -586,3 +586,37 @@ SELECT strftime(CAST(COALESCE(s.fetched_at, s.landed_at) AT TIME ZONE 'UTC' AS T
 FROM quotes q JOIN status s ON q.run_key = s.run_key
 WHERE s.status = 'ok'
 """
+
+
+def capture_outages(missed: DataFrame, slot_hours=(1, 23), min_slots: int = 3) -> DataFrame:
+    """Runs of consecutive missed capture slots per collector.
+
+    Each scheduled slot gets a running number (two per day); consecutive
+    missed slots have consecutive numbers, so number minus rank is constant
+    within a run. The window per collector holds only its missed slots.
+    """
+    slots = sorted(slot_hours)
+    hour = F.hour(F.to_utc_timestamp("slot_start", F.current_timezone()))
+    index = F.unix_date(F.to_date(F.to_utc_timestamp("slot_start", F.current_timezone()))).cast("bigint") * len(
+        slots
+    )
+    for i, h in enumerate(slots):
+        index = index + F.when(hour == h, F.lit(i)).otherwise(F.lit(0))
+    w = Window.partitionBy("collector").orderBy("slot_start")
+    numbered = missed.withColumn("_n", index).withColumn("_run", F.col("_n") - F.row_number().over(w))
+    return (
+        numbered.groupBy("collector", "_run")
+        .agg(
+            F.min("slot_start").alias("first_missed"),
+            F.max("slot_start").alias("last_missed"),
+            F.count(F.lit(1)).alias("missed_slots"),
+            F.sum("attempts").alias("attempts"),
+        )
+        .where(F.col("missed_slots") >= min_slots)
+        .drop("_run")
+    )
+
+
+def run_capture_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    runs, codes = _runs_and_codes(spark, data_dir)
+    return capture_outages(missed_capture_slots(runs, codes))

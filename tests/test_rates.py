@@ -149,3 +149,19 @@ def test_forecast_next_slot_is_sane(spark, medium_dir):
         assert r.next_slot.hour in (1, 23)
         assert (r.next_slot - r.last_captured_at).total_seconds() <= 2 * 86400
         assert r.forecast_rate > 0 and abs(r.forecast_rate / r.last_rate - 1) < 0.1
+
+
+def test_capture_outages_group_consecutive_slots(spark, medium_dir):
+    day = dt.datetime(2024, 3, 1)
+    slots = [day.replace(hour=1), day.replace(hour=23), day + dt.timedelta(days=1, hours=1),
+             day + dt.timedelta(days=3, hours=23), day + dt.timedelta(days=5, hours=1)]
+    missed = spark.createDataFrame([("cap-1", s, 0) for s in slots], "collector string, slot_start timestamp, attempts bigint")
+    got = [(r.first_missed, r.last_missed, r.missed_slots) for r in rates.capture_outages(missed, min_slots=1).collect()]
+    assert sorted(got) == [
+        (slots[0], slots[2], 3),
+        (slots[3], slots[3], 1),
+        (slots[4], slots[4], 1),
+    ]
+    assert rates.capture_outages(missed).count() == 1
+    outages = rates.run_capture_outages(spark, medium_dir)
+    assert outages.where("missed_slots < 3").count() == 0
