@@ -186,3 +186,13 @@ def test_salted_loan_summary_matches_reference_sql(spark, medium_dir):
         "GROUP BY borrower_id, loan_id"
     )
     assert_same_rows(got, medium_dir, sql, check_columns=False)
+
+
+def test_salted_loan_summary_is_globally_ordered(spark, medium_dir):
+    from lendlens.operators import skew
+
+    book = read_loan_book(spark, medium_dir)
+    hot = skew.hot_keys(book.repayments, "loan_id", max_keys=32, min_rows=100)
+    rows = lr.loan_summary(book, hot_keys=hot, salt_buckets=5).select("borrower_id", "loan_id").collect()
+    keys = [(r.borrower_id, r.loan_id) for r in rows]
+    assert len(keys) > 100_000 and keys == sorted(keys)
