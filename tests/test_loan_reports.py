@@ -196,3 +196,18 @@ def test_salted_loan_summary_is_globally_ordered(spark, medium_dir):
     rows = lr.loan_summary(book, hot_keys=hot, salt_buckets=5).select("borrower_id", "loan_id").collect()
     keys = [(r.borrower_id, r.loan_id) for r in rows]
     assert len(keys) > 100_000 and keys == sorted(keys)
+
+
+def test_input_partitioning_changes_nothing(spark, medium_dir):
+    from lendlens.operators import allocation as alloc
+
+    book = read_loan_book(spark, medium_dir)
+    shuffled = book.repayments.repartition(7).orderBy(F.rand(seed=3))
+
+    def same(a, b):
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    assert same(lr.repayment_gaps(book.repayments), lr.repayment_gaps(shuffled))
+    assert same(lr.latest_repayment(book.repayments), lr.latest_repayment(shuffled))
+    settled = lambda r: alloc.instalment_allocation(book.schedule, r).select("loan_id", "schedule_id", "settled_on")
+    assert same(settled(book.repayments), settled(shuffled))
