@@ -3,13 +3,14 @@
 Documents with equal shingle sets form a class, of which only the least id goes
 on. Classes that agree on a band of their MinHash signature fall into one
 bucket, where each is compared with the bucket's least id only: a star instead
-of all pairs. Where a bucket still holds several groups after that, its classes
-are compared across groups by their rarest shingles, which misses no link.
-Every link is confirmed on the full shingle sets.
+of all pairs. Where a bucket still holds several groups after that, stars among
+the classes that share a rare shingle look for links between the groups, until
+they find no more. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -67,12 +68,14 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(_alike(shared, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
-def _rare_pairs(sets: DataFrame) -> DataFrame:
+def _rare_stars(sets: DataFrame, turn: int) -> DataFrame:
     """Pairs of different components that share one of their rarest shingles.
 
     ``sets`` has node, component and shingles. Two sets similar enough share at
-    least one among the rarest quarter of each, plus one. Most of a shingle's
-    sets may be in one component; only the others are paired with all of them.
+    least one among the rarest quarter of each, plus one. Of the sets that have
+    a shingle among those, one from the least common component is compared with
+    all of other components, so pairs grow with the sets and not their square.
+    Another ``turn`` draws others where several would do.
     """
     rows = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     common = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -80,19 +83,18 @@ def _rare_pairs(sets: DataFrame) -> DataFrame:
     first = F.floor(F.col("size") * (100 - SIMILARITY) / 100) + 1
     rare = rows.join(common, "shingle").withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= first) & (F.col("low") < F.col("high")))
     rare = stored(rare.select("shingle", "node", "component", "size"), "rare-shingles")
-    main = (
+    draw = F.xxhash64("node", "shingle", F.lit(turn))
+    centres = (
         rare.groupBy("shingle", "component")
-        .count()
+        .agg(F.count("*").alias("n"), F.min(F.struct(draw.alias("draw"), "node", "size")).alias("one"))
         .groupBy("shingle")
-        .agg(F.max(F.struct("count", "component")).getField("component").alias("main"))
+        .agg(F.min(F.struct("n", "one", "component")).alias("centre"))
     )
-    others = rare.join(main, "shingle").where("component <> main")
-    others = others.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size")])
     return (
-        others.join(rare, "shingle")
-        .where("component <> other_component")
-        .where(_alike(F.least("size", "other_size"), F.col("size"), F.col("other_size")))
-        .select(F.least("node", "other_node").alias("a"), F.greatest("node", "other_node").alias("b"))
+        rare.join(centres, "shingle")
+        .where("component <> centre.component")
+        .where(_alike(F.least("size", "centre.one.size"), F.col("size"), F.col("centre.one.size")))
+        .select(F.least("node", "centre.one.node").alias("a"), F.greatest("node", "centre.one.node").alias("b"))
         .distinct()
     )
 
@@ -125,12 +127,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     found = stored(connected_components(links), "groups")
 
     component = F.coalesce("component", "node")
-    grouped = buckets.select("key", "node").join(found, "node", "left").select("key", "node", component.alias("component"))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_nodes = stored(grouped.join(mixed, "key", "left_semi").select("node", "component").distinct(), "mixed-buckets")
-    more = stored(_confirmed(_rare_pairs(sets.join(open_nodes, "node")), sets), "links")
-    if not more.isEmpty():
-        found = stored(connected_components(links.unionByName(more)), "groups")
+    for turn in itertools.count():
+        grouped = buckets.select("key", "node").join(found, "node", "left").select("key", "node", component.alias("component"))
+        mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        open_nodes = stored(grouped.join(mixed, "key", "left_semi").select("node", "component").distinct(), "mixed-buckets")
+        more = stored(_confirmed(_rare_stars(sets.join(open_nodes, "node"), turn), sets), "links")
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+        found = stored(connected_components(links), "groups")
 
     members = classes.join(found, "node", "left").select("digest", component.alias("component"))
     group = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
