@@ -116,7 +116,8 @@ def delete_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, id_col
 
     removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
     text = F.when(F.col("_spans").isNull(), docs[text_col]).otherwise(F.array_join(F.filter(F.split(docs[text_col], "\n"), kept), "\n"))
-    joined = docs.join(stored(spans, "deleted-lines"), key == F.col("_key"), "left")
+    # The spans grow with the corpus, so they are never broadcast; hashing them spares a sort of the texts.
+    joined = docs.join(spans.hint("shuffle_hash"), key == F.col("_key"), "left")
     columns = [text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(removed, F.lit(0)).alias("removed_lines"))
 
