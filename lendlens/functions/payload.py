@@ -18,12 +18,19 @@ CORRUPT = "_corrupt"
 PAYLOAD_PARSE = T.StructType(PAYLOAD.fields + [T.StructField(CORRUPT, T.StringType())])
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
+NUMBER_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 # Provider timestamps: ISO date and time to the second, ending in Z.
 PROVIDER_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 
 
 def parse_body(text: Column) -> Column:
-    return F.from_json(text, PAYLOAD_PARSE, _PARSE_OPTIONS)
+    """The parsed body, or null unless the text is exactly one JSON value.
+
+    The JSON reader alone would ignore what follows the first value.
+    """
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(values == 1, F.from_json(text, PAYLOAD_PARSE, _PARSE_OPTIONS))
 
 
 def parse_bodies(texts: Column) -> Column:
@@ -36,8 +43,11 @@ def is_malformed(body: Column) -> Column:
 
 
 def numeric(text: Column) -> Column:
-    """A JSON number or numeric text as a double, else null."""
-    return text.try_cast("double")
+    """A JSON number or numeric text as a double, else null.
+
+    A cast alone would also take forms such as ``12.5f``, ``NaN`` or ``Infinity``.
+    """
+    return F.when(F.trim(text).rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def inverse_rate(parsed_inverse: Column, currency: Column) -> Column:

@@ -2,49 +2,39 @@
 
 One loan (a dealer floor-plan facility) can hold a large share of all
 repayment rows. A plain shuffle join sends every row of that key to one
-task. The helpers here find such keys with a bounded aggregate and spread
-their rows over several salt buckets, replicating only the matching rows of
-the other side.
+task. The join here splits each key by the size of its own output, so what
+one task makes does not grow with the table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+#: Output rows of one key that a single join task may make.
+ROWS_PER_TASK = 200_000
 
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 32, min_rows: int = 100_000) -> list:
-    """Keys holding more than max(min_rows, total / max_keys) rows.
+def salt_buckets(big: DataFrame, small: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Rows (key, _buckets) of the keys whose join output exceeds ``rows_per_task``.
 
-    At most ``max_keys`` keys can pass that bar, so the returned list has a
-    proven size bound and can be inlined into a plan as literals. The counts
-    are computed with a partial (map-side) aggregate, so the hot key itself
-    does not overload one task.
+    Both sides are counted with partial aggregates, so a hot key does not
+    overload a task here either.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    bar = max(min_rows, total // max_keys)
-    rows = counts.where(F.col("count") > bar).select(key).limit(max_keys).collect()
-    return [r[0] for r in rows]
-
-
-def is_hot(key: str, keys: list) -> Column:
-    if not keys:
-        return F.lit(False)
-    return F.col(key).isin(keys)
+    output = big.groupBy(key).agg(F.count("*").alias("_big")).join(small.groupBy(key).agg(F.count("*").alias("_small")), key)
+    buckets = F.ceil(F.col("_big") * F.col("_small") / rows_per_task)
+    return output.select(key, F.least(buckets, F.col("_big")).cast("int").alias("_buckets")).where("_buckets > 1")
 
 
 def salted_inner_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
-    keys: list,
-    buckets: int,
     spread_by: list[str],
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys over ``buckets`` tasks.
+    """Inner equi-join on ``key`` that splits hot keys over several tasks.
 
     Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``;
     rows of ``small`` with a hot key are repeated once per salt. Cold keys
@@ -53,19 +43,8 @@ def salted_inner_join(
     broadcast of ``big`` would leave each hot key's output in one task. The
     result equals ``big.join(small, key)``.
     """
-    if not keys or buckets <= 1:
-        return big.join(small, key)
-    hot_big = is_hot(key, keys)
-    big_s = big.withColumn(
-        SALT,
-        F.when(hot_big, F.pmod(F.xxhash64(*spread_by), F.lit(buckets))).otherwise(F.lit(0)),
-    )
-    small_s = small.withColumn(
-        SALT,
-        F.explode(
-            F.when(is_hot(key, keys), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
-                F.array(F.lit(0))
-            )
-        ),
-    )
-    return big_s.join(small_s.hint("merge"), [key, SALT]).drop(SALT)
+    buckets = salt_buckets(big, small, key, rows_per_task)
+    count = F.coalesce("_buckets", F.lit(1))
+    big_s = big.join(buckets, key, "left").withColumn(SALT, F.pmod(F.xxhash64(*spread_by), count).cast("int"))
+    small_s = small.join(buckets, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1)))
+    return big_s.drop("_buckets").join(small_s.drop("_buckets").hint("merge"), [key, SALT]).drop(SALT)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from lendlens import session
 from lendlens.plans import loan_reports
 from lendlens.sources import delivery
+from lendlens.sources.published import publish
 from lendlens.sources.tables import LoanBook, read_loan_book, read_table
 
 COLUMNS = {name: [f.name for f in s.fields] for name, s in delivery.TABLE_SCHEMAS.items()}
@@ -117,23 +118,6 @@ def merge_delivery(book: LoanBook, lines: DataFrame) -> tuple[LoanBook, dict[str
     return merged, reports
 
 
-# ---------------------------------------------------------------------------
-# Writing
-
-
-def publish_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write to a staging folder, publish by rename, and read the result back."""
-    spark = df.sparkSession
-    staged = f"{path}._staging"
-    df.write.parquet(staged)
-    jvm = spark.sparkContext._jvm
-    src = jvm.org.apache.hadoop.fs.Path(staged)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(path)):
-        raise RuntimeError(f"could not publish {path}")
-    return spark.read.schema(df.schema).parquet(path)
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -142,20 +126,27 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.classify(read_table(spark, data_dir, "loan_file_lines"))
 
 
+def _file_load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Typed rows of a table's files; their rejected lines are written with the reason."""
+    classified = _classified(spark, data_dir).where(F.col("target_table") == table)
+    delivery.quarantine(classified).write.parquet(f"{session.new_work_dir(spark, f'{table}_load')}/quarantine")
+    return delivery.load_table(classified, table)
+
+
 def run_borrower_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.load_table(_classified(spark, data_dir), "borrower_table")
+    return _file_load(spark, data_dir, "borrower_table")
 
 
 def run_loan_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.load_table(_classified(spark, data_dir), "loan_table")
+    return _file_load(spark, data_dir, "loan_table")
 
 
 def run_schedule_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.load_table(_classified(spark, data_dir), "payment_schedule")
+    return _file_load(spark, data_dir, "payment_schedule")
 
 
 def run_repayment_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.load_table(_classified(spark, data_dir), "loan_repayment")
+    return _file_load(spark, data_dir, "loan_repayment")
 
 
 def run_file_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,28 +163,28 @@ def _merge(spark: SparkSession, data_dir: str):
 
 def run_borrower_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, _ = _merge(spark, data_dir)
-    return publish_parquet(merged.borrowers, session.new_work_dir(spark, "borrower_table"))
+    return publish(merged.borrowers, session.new_work_dir(spark, "borrower_table"))
 
 
 def run_loan_delivery_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, reports = _merge(spark, data_dir)
     work = session.new_work_dir(spark, "loan_delivery")
     reports["refused_loans"].write.parquet(f"{work}/refused_loans")
-    return publish_parquet(merged.loans, f"{work}/loan_table")
+    return publish(merged.loans, f"{work}/loan_table")
 
 
 def run_schedule_delivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, reports = _merge(spark, data_dir)
     work = session.new_work_dir(spark, "schedule_delivery")
     reports["skipped_schedule"].write.parquet(f"{work}/skipped")
-    return publish_parquet(merged.schedule, f"{work}/payment_schedule")
+    return publish(merged.schedule, f"{work}/payment_schedule")
 
 
 def run_repayment_delivery_append(spark: SparkSession, data_dir: str) -> DataFrame:
     merged, reports = _merge(spark, data_dir)
     work = session.new_work_dir(spark, "repayment_delivery")
     reports["skipped_repayments"].write.parquet(f"{work}/skipped")
-    return publish_parquet(merged.repayments, f"{work}/loan_repayment")
+    return publish(merged.repayments, f"{work}/loan_repayment")
 
 
 def nightly_loan_reporting(spark: SparkSession, book: LoanBook, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -210,7 +201,7 @@ def nightly_loan_reporting(spark: SparkSession, book: LoanBook, lines: DataFrame
         "loan_repayment": merged.repayments,
         "quarantine": reports["quarantine"],
     }
-    written = {name: publish_parquet(df, f"{out_dir}/{name}") for name, df in outputs.items()}
+    written = {name: publish(df, f"{out_dir}/{name}") for name, df in outputs.items()}
     tables = LoanBook(
         written["borrower_table"], written["loan_table"], written["payment_schedule"], written["loan_repayment"]
     )
@@ -220,7 +211,7 @@ def nightly_loan_reporting(spark: SparkSession, book: LoanBook, lines: DataFrame
         "loan_risk_report": loan_reports.loan_risk_report(tables),
     }
     for name, df in report_dfs.items():
-        written[name] = publish_parquet(df, f"{out_dir}/{name}")
+        written[name] = publish(df, f"{out_dir}/{name}")
     counts = [(name, written[name].count()) for name in written]
     return spark.createDataFrame(counts, "artefact string, rows bigint")
 

@@ -20,6 +20,7 @@ from lendlens import session
 from lendlens.functions import dates
 from lendlens.plans import rates
 from lendlens.sources import rate_log
+from lendlens.sources.published import publish
 from lendlens.sources.tables import read_table
 
 HISTORY_KEY = ["captured_at", "currency_from", "usd_to_currency_rate", "currency_to_usd_rate", "currency_to"]
@@ -190,24 +191,9 @@ def run_rate_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_log.read_records(spark, log_dir)
 
 
-def _publish(spark: SparkSession, staged: str, final: str) -> None:
-    """Make a fully written folder visible under its final name in one rename."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(staged)
-    dst = jvm.org.apache.hadoop.fs.Path(final)
-    fs = src.getFileSystem(hconf)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not publish {staged} as {final}")
-
-
 def run_rate_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact old log plus new records; publish the result atomically."""
-    compacted = rate_log_compaction(read_table(spark, data_dir, "rate_log"), _new_records(spark, data_dir))
-    work = session.new_work_dir(spark, "rate_history")
-    compacted.write.parquet(f"{work}/_staging")
-    _publish(spark, f"{work}/_staging", f"{work}/compacted")
-    return spark.read.parquet(f"{work}/compacted")
+    return publish(_compacted(spark, data_dir), f"{session.new_work_dir(spark, 'rate_history')}/compacted")
 
 
 def _compacted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,24 +22,18 @@ from lendlens.functions import dates, payload
 from lendlens.sources import rate_log
 from lendlens.sources.tables import read_table
 
-MAX_TRACKED_CODES = 1000
-
-
 def tracked_codes(tracked: DataFrame) -> list[str]:
     """Enabled currency codes, sorted.
 
-    The list is bounded (ISO 4217 has under 200 codes; more than
-    ``MAX_TRACKED_CODES`` is refused), so it is safe to inline into plans.
+    The list has one code per currency and does not grow with the captured
+    runs, so it is inlined into plans.
     """
     rows = (
         tracked.where(F.col("enabled") & F.col("currency_code").isNotNull())
         .select("currency_code")
         .distinct()
-        .limit(MAX_TRACKED_CODES + 1)
         .collect()
     )
-    if len(rows) > MAX_TRACKED_CODES:
-        raise ValueError(f"more than {MAX_TRACKED_CODES} tracked currencies")
     return sorted(r[0] for r in rows)
 
 
@@ -346,7 +340,10 @@ def run_exchange_rate_records_strict(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_rate_run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status of every landed run; those that fail are also written, with their reason."""
     runs, codes = _runs_and_codes(spark, data_dir)
+    _, rejected = exchange_rate_records_strict(runs, codes)
+    rejected.write.parquet(f"{session.new_work_dir(spark, 'rate_run_validation')}/rejected_runs")
     return rate_run_validation(runs, codes)
 
 

@@ -35,8 +35,9 @@ TABLE_SCHEMAS = {
 }
 KEYED_TABLES = {"borrower_table", "loan_table"}
 
-# Split on commas that are followed by an even number of double quotes.
-_OUTSIDE_QUOTES_COMMA = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from the left: plain characters and
+# quoted stretches, of which the last may lack its closing quote.
+_FIELD = r',((?:[^,"]++|"[^"]*+(?:"|$))*+)'
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _MDY = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
@@ -53,7 +54,7 @@ def table_of(file_name: Column) -> Column:
 def _fields(line_text: Column) -> Column:
     text = F.regexp_replace(line_text, r"\A\uFEFF", "")
     text = F.regexp_replace(text, r"\r\z", "")
-    parts = F.split(text, _OUTSIDE_QUOTES_COMMA, -1)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
     return F.transform(
         parts,
         lambda p: F.when(F.trim(F.regexp_replace(p, '"', "")) == "", F.lit(None)).otherwise(

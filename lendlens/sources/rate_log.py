@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlens import schemas
 from lendlens.functions import dates
+from lendlens.functions.payload import numeric
 from lendlens.sources.csv_io import NULL_MARKER
 
 _CSV = {
@@ -95,8 +96,8 @@ def read_log_table(rate_log_text: DataFrame) -> DataFrame:
         "source_file",
         dates.parse_utc_text(F.col("timestamp")).alias("captured_at"),
         "currency_from",
-        F.col("USD_to_currency_rate").try_cast("double").alias("usd_to_currency_rate"),
-        F.col("currency_to_USD_rate").try_cast("double").alias("currency_to_usd_rate"),
+        numeric(F.col("USD_to_currency_rate")).alias("usd_to_currency_rate"),
+        numeric(F.col("currency_to_USD_rate")).alias("currency_to_usd_rate"),
         "currency_to",
     )
 
@@ -107,7 +108,7 @@ def log_text_as_records(rate_log_text: DataFrame) -> DataFrame:
     return clean.select(
         "timestamp",
         "currency_from",
-        F.col("USD_to_currency_rate").try_cast("double").alias("USD_to_currency_rate"),
-        F.col("currency_to_USD_rate").try_cast("double").alias("currency_to_USD_rate"),
+        numeric(F.col("USD_to_currency_rate")).alias("USD_to_currency_rate"),
+        numeric(F.col("currency_to_USD_rate")).alias("currency_to_USD_rate"),
         "currency_to",
     )

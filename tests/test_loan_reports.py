@@ -1,5 +1,8 @@
 import datetime as dt
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,7 +84,7 @@ def test_loan_summary_hand(spark):
 def test_loan_summary_salted_join_gives_same_rows(spark):
     book = hand_book(spark)
     plain = lr.loan_summary(book).collect()
-    salted = lr.loan_summary(book, hot_keys=["L1", "L4"], salt_buckets=4).collect()
+    salted = lr.loan_summary(book, rows_per_task=1).collect()
     assert sorted(map(tuple, plain), key=repr) == sorted(map(tuple, salted), key=repr)
 
 
@@ -120,40 +123,87 @@ def test_gaps_sum_to_span(spark, medium_dir):
     assert gaps.where(F.coalesce("s", F.lit(0)) != F.coalesce("span", F.lit(0))).count() == 0
 
 
-def test_loan_summary_matches_reference_sql(spark, small_dir):
-    assert_same_rows(lr.run_loan_summary(spark, small_dir), small_dir, lr.LOAN_SUMMARY_SQL)
+def _tables(data_dir):
+    names = ["borrower_table", "loan_table", "payment_schedule", "loan_repayment"]
+    return [pq.read_table(f"{data_dir}/{n}.parquet").to_pylist() for n in names]
 
 
+def _last(rows, date, amount, key):
+    """Per loan the row with the latest date (none counts as latest), then the greatest id and amount."""
+    last = {}
+    for r in rows:
+        order = (r[date] is None, r[date] or dt.date.min, r[key] or "", r[amount] is not None, r[amount] or 0)
+        if r["loan_id"] is not None and (r["loan_id"] not in last or order > last[r["loan_id"]][0]):
+            last[r["loan_id"]] = (order, r[date], r[amount])
+    return {k: v[1:] for k, v in last.items()}
+
+
+def _owned(borrowers, loans):
+    """Each loan with each row of its borrower."""
+    of_id = defaultdict(list)
+    for b in borrowers:
+        of_id[b["borrower_id"]].append(b)
+    return [(b, l) for l in loans for b in of_id[l["borrower_id"]]]
+
+
+@pytest.mark.parametrize("rows_per_task", [100, 10**9])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_loan_summary_per_loan_fingerprint(spark, data_root, folder):
-    """Per-loan row count, gap sum and non-null gap count match the reference SQL."""
+def test_loan_summary_totals_per_loan(spark, data_root, folder, rows_per_task):
+    """Row counts, amounts and gaps per loan follow from the loan's own rows, however it is split."""
     data_dir = f"{data_root}/{folder}"
-    got = (
-        lr.run_loan_summary(spark, data_dir)
-        .groupBy("borrower_id", "loan_id")
-        .agg(F.count(F.lit(1)), F.sum("payment_frequency"), F.count("payment_frequency"),
-             F.sum("amount_paid"))
-    )
-    sql = (
-        "SELECT borrower_id, loan_id, COUNT(*), SUM(payment_frequency), COUNT(payment_frequency), "
-        f"SUM(amount_paid) FROM ({lr.LOAN_SUMMARY_SQL.replace('ORDER BY b.borrower_id, l.loan_id', '')}) t "
-        "GROUP BY borrower_id, loan_id"
-    )
-    assert_same_rows(got, data_dir, sql, check_columns=False)
+    borrowers, loans, schedule, repayments = _tables(data_dir)
+    planned, paid = Counter(r["loan_id"] for r in schedule), defaultdict(list)
+    for r in repayments:
+        paid[r["loan_id"]].append(r)
+    want = {}
+    for loan, copies in Counter(l["loan_id"] for _, l in _owned(borrowers, loans)).items():
+        due, got = planned[loan] if loan else 0, paid[loan] if loan else []
+        got = got if due else []
+        days = sorted({r["date_paid"] for r in got if r["date_paid"]})
+        rows = copies * max(due, 1) * max(len(got), 1)
+        amount = copies * due * sum(r["amount_paid"] or 0 for r in got)
+        want[loan] = (rows, (days[-1] - days[0]).days if days else 0, pytest.approx(amount, rel=1e-6))
+    summary = lr.loan_summary(read_loan_book(spark, data_dir), rows_per_task=rows_per_task, ordered=False)
+    zero = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    got = summary.groupBy("loan_id").agg(F.count("*"), zero("payment_frequency"), zero(F.col("amount_paid").cast("double")))
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_missed_payments_and_risk_recomputed(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    borrowers, loans, schedule, repayments = _tables(data_dir)
+    planned, paid = (Counter(r["loan_id"] for r in t if r["loan_id"]) for t in (schedule, repayments))
+    due = [(b["borrower_id"], l["loan_id"]) for b, l in _owned(borrowers, loans) if planned[l["loan_id"]]]
+    for job, unpaid in ((lr.run_missed_payments, None), (lr.run_missed_payments_unpaid_as_zero, 0)):
+        want = Counter((b, l, planned[l] - (paid[l] or unpaid) if paid[l] or unpaid == 0 else None) for b, l in due)
+        assert Counter(map(tuple, job(spark, data_dir).collect())) == want
+
+    last_paid = _last(repayments, "date_paid", "amount_paid", "payment_id")
+    last_due = _last(schedule, "expected_payment_date", "expected_payment_amount", "schedule_id")
+    assert {r.loan_id: (r.date_paid, r.amount_paid) for r in lr.run_latest_repayment(spark, data_dir).collect()} == last_paid
+    rows = lr.run_latest_scheduled_payment(spark, data_dir).collect()
+    assert {r.loan_id: (r.expected_payment_date, r.expected_payment_amount) for r in rows} == last_due
+    want = Counter()
+    for b, l in _owned(borrowers, loans):
+        (when, amount), (day, owed) = last_paid.get(l["loan_id"], (None, None)), last_due.get(l["loan_id"], (None, None))
+        late = (when - day).days if when and day else None
+        risk = float(np.float32(owed) - np.float32(amount)) if owed is not None and amount is not None else None
+        want[(b["borrower_id"], l["loan_id"], b["city"], b["zip_code"], late, day, when, risk)] += 1
+    columns = ["city", "zip_code", "current_days_past_due", "last_due_date", "last_repayment_date", "amount_at_risk"]
+    report = lr.run_loan_risk_report_with_keys(spark, data_dir).select("borrower_id", "loan_id", *columns)
+    assert Counter(map(tuple, report.collect())) == want
+    plain = Counter(map(tuple, lr.run_loan_risk_report(spark, data_dir).select(*columns).collect()))
+    assert sum(plain.values()) == sum(want.values())
+    assert plain == Counter(k[2:] for k in want.elements())
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize(
     "job, sql",
     [
-        (lr.run_missed_payments, lr.MISSED_PAYMENTS_SQL),
-        (lr.run_missed_payments_unpaid_as_zero, lr.MISSED_PAYMENTS_UNPAID_AS_ZERO_SQL),
-        (lr.run_loan_risk_report, lr.LOAN_RISK_REPORT_SQL),
-        (lr.run_loan_risk_report_with_keys, lr.LOAN_RISK_REPORT_WITH_KEYS_SQL),
         (lr.run_repayment_gaps, lr.REPAYMENT_GAPS_SQL),
         (lr.run_borrower_loans, lr.BORROWER_LOANS_SQL),
-        (lr.run_latest_repayment, lr.LATEST_REPAYMENT_SQL),
-        (lr.run_latest_scheduled_payment, lr.LATEST_SCHEDULED_PAYMENT_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
@@ -168,32 +218,9 @@ def test_ordered_reports_are_sorted(spark, medium_dir):
     assert keys == sorted(keys)
 
 
-def test_salted_loan_summary_matches_reference_sql(spark, medium_dir):
-    """Force the hot-loan path (salted join) and compare per-loan fingerprints."""
-    from lendlens.operators import skew
-
-    book = read_loan_book(spark, medium_dir)
-    hot = skew.hot_keys(book.repayments, "loan_id", max_keys=32, min_rows=100)
-    assert hot
-    got = (
-        lr.loan_summary(book, hot_keys=hot, salt_buckets=5)
-        .groupBy("borrower_id", "loan_id")
-        .agg(F.count(F.lit(1)), F.sum("payment_frequency"), F.count("payment_frequency"), F.sum("amount_paid"))
-    )
-    sql = (
-        "SELECT borrower_id, loan_id, COUNT(*), SUM(payment_frequency), COUNT(payment_frequency), "
-        f"SUM(amount_paid) FROM ({lr.LOAN_SUMMARY_SQL.replace('ORDER BY b.borrower_id, l.loan_id', '')}) t "
-        "GROUP BY borrower_id, loan_id"
-    )
-    assert_same_rows(got, medium_dir, sql, check_columns=False)
-
-
 def test_salted_loan_summary_is_globally_ordered(spark, medium_dir):
-    from lendlens.operators import skew
-
     book = read_loan_book(spark, medium_dir)
-    hot = skew.hot_keys(book.repayments, "loan_id", max_keys=32, min_rows=100)
-    rows = lr.loan_summary(book, hot_keys=hot, salt_buckets=5).select("borrower_id", "loan_id").collect()
+    rows = lr.loan_summary(book, rows_per_task=10_000).select("borrower_id", "loan_id").collect()
     keys = [(r.borrower_id, r.loan_id) for r in rows]
     assert len(keys) > 100_000 and keys == sorted(keys)
 
@@ -211,3 +238,14 @@ def test_input_partitioning_changes_nothing(spark, medium_dir):
     assert same(lr.latest_repayment(book.repayments), lr.latest_repayment(shuffled))
     settled = lambda r: alloc.instalment_allocation(book.schedule, r).select("loan_id", "schedule_id", "settled_on")
     assert same(settled(book.repayments), settled(shuffled))
+
+
+def test_hot_key_is_split_by_its_own_size(spark):
+    """The number of parts of a key follows from its rows, whatever else the table holds."""
+    from lendlens.operators import skew
+
+    hot = spark.range(1000).select(F.lit("hot").alias("k"), "id")
+    small = spark.createDataFrame([("hot", 1), ("hot", 2)], "k string, v int")
+    for others in (10, 50_000):
+        big = hot.unionByName(spark.range(others).select(F.concat(F.lit("cold"), "id").alias("k"), "id"))
+        assert [tuple(r) for r in skew.salt_buckets(big, small, "k", rows_per_task=100).collect()] == [("hot", 20)]

@@ -22,7 +22,7 @@ def test_rate_records_need_no_shuffle(spark, medium_dir):
 
 
 def test_loan_summary_has_no_cartesian_product_or_python(spark, medium_dir):
-    df = lr.loan_summary(read_loan_book(spark, medium_dir), hot_keys=["fleet-7q2k0m9x"], salt_buckets=4)
+    df = lr.loan_summary(read_loan_book(spark, medium_dir), rows_per_task=1000)
     plan = plan_text(df)
     for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
         assert bad not in plan
