@@ -41,8 +41,8 @@ _LOWER[0x41:0x5B] = np.arange(0x61, 0x7B)
 
 def subwords(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Bucket of every subword of the texts, and the number of its text."""
-    data = _LOWER[np.frombuffer(b" ".join([b"", *texts, b""]), dtype=np.uint8)]
-    text = np.repeat(np.arange(len(texts) + 1, dtype=np.int32), [len(t) + 1 for t in texts] + [1])
+    data = _LOWER[np.frombuffer(b" ".join([b"", *texts, b"   "]), dtype=np.uint8)]
+    text = np.repeat(np.arange(len(texts) + 1, dtype=np.int32), [len(t) + 1 for t in texts] + [4])
     inner = data != 0x20
     buckets, owners = [], []
     for n in NGRAMS:
