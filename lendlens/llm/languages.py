@@ -26,6 +26,8 @@ TRAINING_DOCUMENTS = 4000
 TRAINING_CHARS = 600
 #: Hashed subwords, embedding size and n-gram lengths in bytes.
 BUCKETS, DIMENSIONS, NGRAMS = 1 << 15, 8, (2, 3, 4)
+#: Bytes of text scored at once; each takes about a hundred bytes of memory.
+SCORED_BYTES = 1 << 20
 #: Gradient steps of 64 texts, whatever the number of training texts.
 STEPS = 500
 #: Share of correctly labelled texts that the rejection threshold must keep. It
@@ -168,7 +170,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         model, found = shared.value, []
         rows = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string(), from_pandas=True)], names=["text"])
-        for part in by_text_size([rows], text=0):
+        for part in by_text_size([rows], text=0, limit=SCORED_BYTES):
             parts = [t or "" for t in part.column(0).to_pylist()]
             chances = model.probabilities([t.encode() for t in parts])
             for text, row in zip(parts, chances):
