@@ -27,12 +27,16 @@ SUMMED_AT_ONCE = 4_000_000
 
 
 def pretoken_frequencies(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (pretoken, doc_ids, times): how often a few documents hold a pre-token.
+    """Rows (pretoken, tokens, doc_ids, times): how often a few documents hold a pre-token.
 
     One row per pre-token and batch of documents, so a pre-token that every
-    document holds still gives short rows.
+    document holds still gives short rows. Those in the vocabulary are the most
+    common and few enough to be counted in each worker: their tokens are summed
+    per document and given in one row per batch, with one token each time.
     """
 
+    names = ["pretoken", "tokens", "doc_ids", "times"]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(tokenizer_file)
         for batch in by_text_size(batches, limit=BATCH_BYTES):
@@ -41,20 +45,36 @@ def pretoken_frequencies(docs: DataFrame, tokenizer_file: str, id_col: str = "do
                 continue
             doc = np.repeat(np.arange(len(batch)), np.diff(first))
             code = coded.indices.to_numpy().astype(np.int64)
+            common = encoder.in_vocabulary(coded.dictionary)
+            lengths = np.zeros(len(common), dtype=np.int64)
+            lengths[common] = encoder.piece_lengths(coded.dictionary.filter(pa.array(common)))
+            summed = np.bincount(doc, lengths[code], minlength=len(batch)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([b"%d" % batch.column(0)[0].as_py() if batch.column(0)[0].is_valid else b""], pa.binary()),
+                    pa.array([1], pa.int32()),
+                    pa.ListArray.from_arrays([0, len(batch)], batch.column(0).cast(pa.int64())),
+                    pa.ListArray.from_arrays([0, len(batch)], pa.array(summed)),
+                ],
+                names=names,
+            )
+            rare = ~common[code]
+            doc, code = doc[rare], code[rare]
             pair, times = np.unique(code * len(batch) + doc, return_counts=True)
             ends = np.searchsorted(pair // len(batch), np.arange(len(coded.dictionary) + 1)).astype(np.int32)
             ids = batch.column(0).cast(pa.int64()).take(pa.array(pair % len(batch)))
             yield pa.RecordBatch.from_arrays(
                 [
                     coded.dictionary.cast(pa.binary()),
+                    pa.nulls(len(coded.dictionary), pa.int32()),
                     pa.ListArray.from_arrays(ends, ids),
                     pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
                 ],
-                names=["pretoken", "doc_ids", "times"],
-            )
+                names=names,
+            ).filter(pa.array(~common))
 
     texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    return texts.mapInArrow(count, "pretoken binary, doc_ids array<long>, times array<int>")
+    return texts.mapInArrow(count, "pretoken binary, tokens int, doc_ids array<long>, times array<int>")
 
 
 def token_counts(
@@ -83,9 +103,10 @@ def token_counts(
             return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(total)], names=["doc_id", "n_tokens"])
 
         for batch in batches:
-            each = encoder.piece_lengths(batch.column(0))
-            lists = batch.column(1)
-            times = batch.column(2).flatten().to_numpy()
+            each = batch.column(1).fill_null(0).to_numpy().astype(np.int64)
+            each[each == 0] = encoder.piece_lengths(batch.column(0).filter(batch.column(1).is_null()))
+            lists = batch.column(2)
+            times = batch.column(3).flatten().to_numpy()
             found = lists.flatten()
             weighted = np.repeat(each, lists.value_lengths().to_numpy()) * times
             known = found.is_valid().to_numpy(zero_copy_only=False)
