@@ -36,7 +36,6 @@ class TokenEncoder:
         self._model = self._tokenizer.model
         self._byte_letters = _byte_letters()
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._vocabulary: set[str] | None = None
         self._limit = cached_pieces
         self._ids: dict[str, bytes] = {}
 
@@ -91,13 +90,6 @@ class TokenEncoder:
         found = self._known(pieces.cast(pa.string()))
         return np.fromiter(map(len, found), dtype=np.int64, count=len(found)) // 4
 
-    def in_vocabulary(self, pieces: pa.Array) -> np.ndarray:
-        """Which of the pieces are entries of the tokenizer's vocabulary."""
-        if self._vocabulary is None:
-            self._vocabulary = set(self._tokenizer.get_vocab())
-        written = (p.encode().decode("latin-1").translate(self._byte_letters) for p in pieces.to_pylist())
-        return np.fromiter((w in self._vocabulary for w in written), dtype=bool, count=len(pieces))
-
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and where each text starts and ends in them."""
         coded, first = self.pieces(texts)
