@@ -2,15 +2,14 @@
 
 Documents with equal shingle sets form a class, of which only the least id goes
 on. Classes that agree on a band of their MinHash signature fall into one
-bucket, where each is compared with the bucket's least id only: a star instead
-of all pairs. Where a bucket still holds several groups after that, stars among
-the classes that share a rare shingle look for links between the groups, until
-they find no more. Every link is confirmed on the full shingle sets.
+bucket, where each is compared with one drawn member only: a star instead of
+all pairs. Where a bucket still holds several groups after that, the classes
+that share a rare shingle across groups are compared as well, unless counts of
+their shingles rule a link out. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +24,9 @@ from lendlens.llm.tables import documents, stored
 
 #: Least Jaccard similarity of linked documents, in percent.
 SIMILARITY = 75
+#: Draws of bucket centres. Buckets of one group then have several centres, so
+#: that members unlike one of them are linked through another.
+DRAWS = 4
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
@@ -65,36 +67,51 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(right, "b").join(left, "a").where(_alike(shared, F.size("of_a"), F.size("of_b"))).select("a", "b")
+    return pairs.join(right, "b").join(left, "a").where(_alike(shared, F.size("of_a"), F.size("of_b"))).select(*pairs.columns)
 
 
-def _rare_stars(sets: DataFrame, turn: int) -> DataFrame:
-    """Pairs of different components that share one of their rarest shingles.
+def _rare_shingles(sets: DataFrame) -> DataFrame:
+    """Rows (shingle, node, size, common) for the rarest shingles of each set.
 
-    ``sets`` has node, component and shingles. Two sets similar enough share at
-    least one among the rarest quarter of each, plus one. Of the sets that have
-    a shingle among those, one from the least common component is compared with
-    all of other components, so pairs grow with the sets and not their square.
-    Another ``turn`` draws others where several would do.
+    Two sets similar enough share at least one among the rarest quarter of
+    each, plus one, if all are ranked in the same order. ``common`` counts the
+    shingles that any other set has as well. A set in which they are too few
+    resembles none and is left out, which spares texts with edits of their own
+    the comparison with each other.
     """
-    rows = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    common = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rarest = Window.partitionBy("node").orderBy("sets", "shingle")
-    first = F.floor(F.col("size") * (100 - SIMILARITY) / 100) + 1
-    rare = rows.join(common, "shingle").withColumn("rank", F.row_number().over(rarest)).where((F.col("rank") <= first) & (F.col("low") < F.col("high")))
-    rare = stored(rare.select("shingle", "node", "component", "size"), "rare-shingles")
-    draw = F.xxhash64("node", "shingle", F.lit(turn))
-    centres = (
-        rare.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.min(F.struct(draw.alias("draw"), "node", "size")).alias("one"))
-        .groupBy("shingle")
-        .agg(F.min(F.struct("n", "one", "component")).alias("centre"))
+    rows = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("sets"))
+    of_set = Window.partitionBy("node")
+    ranked = rows.join(counts, "shingle").select(
+        "shingle",
+        "node",
+        "size",
+        "sets",
+        F.count(F.when(F.col("sets") > 1, 1)).over(of_set).alias("common"),
+        F.row_number().over(of_set.orderBy("sets", "shingle")).alias("rank"),
     )
+    first = F.floor(F.col("size") * (100 - SIMILARITY) / 100) + 1
+    able = _alike(F.col("common"), F.col("size"), F.col("common"))
+    return ranked.where((F.col("rank") <= first) & (F.col("sets") > 1) & able).select("shingle", "node", "size", "common")
+
+
+def _rare_pairs(rare: DataFrame, found: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a rare shingle and may be similar enough, with their two different components.
+
+    The members of a shingle's largest component are compared with those of
+    others only, never with each other.
+    """
+    rows = rare.join(found, "node")
+    largest = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("largest"))
+    other = rows.join(largest, "shingle").where("component <> largest.component")
+    other = other.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "common")])
+    x, y = F.struct("node", "component"), F.struct(F.col("other_node").alias("node"), F.col("other_component").alias("component"))
     return (
-        rare.join(centres, "shingle")
-        .where("component <> centre.component")
-        .where(_alike(F.least("size", "centre.one.size"), F.col("size"), F.col("centre.one.size")))
-        .select(F.least("node", "centre.one.node").alias("a"), F.greatest("node", "centre.one.node").alias("b"))
+        rows.join(other, "shingle")
+        .where("component <> other_component")
+        .where(_alike(F.least("common", "other_common"), F.col("size"), F.col("other_size")))
+        .select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("of_x"), F.col("y.component").alias("of_y"))
         .distinct()
     )
 
@@ -115,29 +132,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = stored(filled.groupBy("digest").agg(F.min("doc_id").alias("node")), "classes")
 
     single = filled.join(classes.select("digest", F.col("node").alias("doc_id")), ["digest", "doc_id"], "left_semi")
-    keys = single.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"))
-    centres = keys.groupBy("key").agg(F.min(F.struct("node", "size")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    buckets = stored(keys.join(centres.drop("n"), "key"), "buckets")
+    keys = single.select(F.posexplode("bands").alias("band", "key"), F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"))
+    draw = F.xxhash64("node", F.col("band") % DRAWS)
+    centres = keys.groupBy("key").agg(F.min(F.struct(draw.alias("draw"), "node", "size")).alias("centre"), F.count("*").alias("n")).where("n > 1")
+    buckets = stored(keys.drop("band").join(centres.drop("n"), "key"), "buckets")
     near = _alike(F.least("size", "centre.size"), F.col("size"), F.col("centre.size"))
-    stars = buckets.where("node <> centre.node").where(near).select(F.col("centre.node").alias("a"), F.col("node").alias("b")).distinct()
-
-    involved = stored(buckets.select(F.col("node").alias("doc_id")).distinct(), "bucketed")
-    sets = stored(_shingle_sets(texts.join(involved, "doc_id", "left_semi")).dropDuplicates(["node"]), "shingle-sets")
-    links = stored(_confirmed(stars, sets), "links")
-    found = stored(connected_components(links), "groups")
-
-    component = F.coalesce("component", "node")
-    for turn in itertools.count():
-        grouped = buckets.select("key", "node").join(found, "node", "left").select("key", "node", component.alias("component"))
-        mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_nodes = stored(grouped.join(mixed, "key", "left_semi").select("node", "component").distinct(), "mixed-buckets")
-        more = stored(_confirmed(_rare_stars(sets.join(open_nodes, "node"), turn), sets), "links")
-        if more.isEmpty():
-            break
-        links = links.unionByName(more)
-        found = stored(connected_components(links), "groups")
-
-    members = classes.join(found, "node", "left").select("digest", component.alias("component"))
+    ends = F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")
+    stars = buckets.where("node <> centre.node").where(near).select(*ends).distinct()
+
+    involved = stored(buckets.select("node").distinct(), "bucketed")
+    sets = stored(_shingle_sets(texts.join(involved, F.col("doc_id") == F.col("node"), "left_semi")).dropDuplicates(["node"]), "shingle-sets")
+    groups = connected_components(_confirmed(stars, sets))
+    component = F.coalesce("component", "node").alias("component")
+    found = stored(involved.join(groups, "node", "left").select("node", component), "groups")
+
+    # Groups that meet in a bucket may still be linked by members not compared yet.
+    meeting = buckets.join(found, "node").select("key", "component").distinct()
+    mixed = meeting.groupBy("key").count().where("count > 1")
+    unsettled = meeting.join(mixed, "key", "left_semi").select("component").distinct()
+    rare = stored(_rare_shingles(sets.join(found.join(unsettled, "component", "left_semi"), "node", "left_semi")), "rare-shingles")
+    links = stored(_confirmed(_rare_pairs(rare, found), sets), "links")
+    merged = connected_components(links.select(F.col("of_x").alias("a"), F.col("of_y").alias("b")))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    found = found.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+
+    members = classes.join(found, "node", "left").select("digest", component)
     group = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (
         signed.drop("bands")
