@@ -4,8 +4,8 @@ Documents with equal shingle sets form a class, of which only the least id goes
 on. Classes that agree on a band of their MinHash signature fall into one
 bucket, where each is compared with one drawn member only: a star instead of
 all pairs. Where a bucket still holds several groups after that, the classes
-that share a rare shingle across groups are compared as well, unless counts of
-their shingles rule a link out. Every link is confirmed on the full shingle sets.
+that share a rare shingle across groups are compared as well, unless the
+number of their other shingles rules a link out. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -71,28 +71,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(sets: DataFrame) -> DataFrame:
-    """Rows (shingle, node, size, common) for the rarest shingles of each set.
+    """Rows (shingle, node, size, rest) for the rarest shingles of each set.
 
-    Two sets similar enough share at least one among the rarest quarter of
-    each, plus one, if all are ranked in the same order. ``common`` counts the
-    shingles that any other set has as well. A set in which they are too few
-    resembles none and is left out, which spares texts with edits of their own
-    the comparison with each other.
+    All sets are ranked in the same order, rarest first, and ``rest`` counts the
+    shingles from this one on. The first that two sets share bounds what they
+    share at all by the smaller rest, so the last three quarters can't be first
+    in similar sets, nor can a shingle that no other set has.
     """
     rows = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count("*").alias("sets"))
-    of_set = Window.partitionBy("node")
-    ranked = rows.join(counts, "shingle").select(
-        "shingle",
-        "node",
-        "size",
-        "sets",
-        F.count(F.when(F.col("sets") > 1, 1)).over(of_set).alias("common"),
-        F.row_number().over(of_set.orderBy("sets", "shingle")).alias("rank"),
-    )
-    first = F.floor(F.col("size") * (100 - SIMILARITY) / 100) + 1
-    able = _alike(F.col("common"), F.col("size"), F.col("common"))
-    return ranked.where((F.col("rank") <= first) & (F.col("sets") > 1) & able).select("shingle", "node", "size", "common")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle"))
+    ranked = rows.join(counts, "shingle").withColumn("rest", F.col("size") - rank + 1)
+    return ranked.where(_alike(F.col("rest"), F.col("size"), F.col("rest")) & (F.col("sets") > 1)).select("shingle", "node", "size", "rest")
 
 
 def _rare_pairs(rare: DataFrame, found: DataFrame) -> DataFrame:
@@ -104,12 +94,12 @@ def _rare_pairs(rare: DataFrame, found: DataFrame) -> DataFrame:
     rows = rare.join(found, "node")
     largest = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("largest"))
     other = rows.join(largest, "shingle").where("component <> largest.component")
-    other = other.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "common")])
+    other = other.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "rest")])
     x, y = F.struct("node", "component"), F.struct(F.col("other_node").alias("node"), F.col("other_component").alias("component"))
     return (
         rows.join(other, "shingle")
         .where("component <> other_component")
-        .where(_alike(F.least("common", "other_common"), F.col("size"), F.col("other_size")))
+        .where(_alike(F.least("rest", "other_rest"), F.col("size"), F.col("other_size")))
         .select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("of_x"), F.col("y.component").alias("of_y"))
         .distinct()
