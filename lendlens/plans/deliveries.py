@@ -18,11 +18,13 @@ never see a partial table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens import session
-from lendlens.plans import loan_reports
+from lendlens.plans import arrears, loan_reports
 from lendlens.sources import delivery
 from lendlens.sources.published import publish
 from lendlens.sources.tables import LoanBook, read_loan_book, read_table
@@ -51,14 +53,30 @@ def admitted_loans(
     )
     flagged = winners.join(known, "borrower_id", "left")
     ok = F.col("borrower_id").isNull() | F.col("_known").isNotNull()
-    admitted = flagged.where(ok).select(*COLUMNS["loan_table"])
+    admitted = flagged.where(ok).select(*COLUMNS["loan_table"], "file_name")
     refused = flagged.where(~ok).select("loan_id", "borrower_id", "file_name", "line_number")
     return admitted, refused
 
 
 def upsert_loans(existing: DataFrame, admitted: DataFrame) -> DataFrame:
     kept = existing.join(admitted.select("loan_id"), "loan_id", "left_anti")
-    return kept.select(*COLUMNS["loan_table"]).unionByName(admitted)
+    return kept.select(*COLUMNS["loan_table"]).unionByName(admitted.select(*COLUMNS["loan_table"]))
+
+
+def checked_rows(existing: DataFrame, delivered: DataFrame, key: str, known_loans: DataFrame) -> DataFrame:
+    """One delivered row per id, with the reason not to append it.
+
+    A row is appended (its reason is null) when its id is new and its loan is
+    null or known; ids already present are never appended twice.
+    """
+    winners = delivery.latest_delivered(delivered, key)
+    present = existing.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_present", F.lit(True))
+    loans = known_loans.where(F.col("loan_id").isNotNull()).distinct().withColumn("_loan_known", F.lit(True))
+    reason = F.when(F.col("_present").isNotNull(), "already_present").when(
+        F.col("loan_id").isNotNull() & F.col("_loan_known").isNull(), "unknown_loan"
+    )
+    flagged = winners.join(present, key, "left").join(loans, "loan_id", "left")
+    return flagged.withColumn("reason", reason).drop("_present", "_loan_known")
 
 
 def append_new(
@@ -68,29 +86,17 @@ def append_new(
     known_loans: DataFrame,
     table: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """(table with new rows appended, delivered rows that were skipped).
-
-    A delivered row is appended when its id is new and its loan is null or
-    known; ids already present are never appended twice.
-    """
-    winners = delivery.latest_delivered(delivered, key)
-    present = existing.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_present", F.lit(True))
-    loans = known_loans.where(F.col("loan_id").isNotNull()).distinct().withColumn("_loan_known", F.lit(True))
-    flagged = winners.join(present, key, "left").join(loans, "loan_id", "left")
-    take = F.col("_present").isNull() & (F.col("loan_id").isNull() | F.col("_loan_known").isNotNull())
-    appended = flagged.where(take).select(*COLUMNS[table])
-    skipped = flagged.where(~take).select(
-        *COLUMNS[table],
-        "file_name",
-        "line_number",
-        F.when(F.col("_present").isNotNull(), "already_present").otherwise("unknown_loan").alias("reason"),
-    )
+    """(table with new rows appended, delivered rows that were skipped, with the reason)."""
+    checked = checked_rows(existing, delivered, key, known_loans)
+    appended = checked.where(F.col("reason").isNull()).select(*COLUMNS[table])
+    skipped = checked.where(F.col("reason").isNotNull()).select(*COLUMNS[table], "file_name", "line_number", "reason")
     return existing.select(*COLUMNS[table]).unionByName(appended), skipped
 
 
 def merge_delivery(book: LoanBook, lines: DataFrame) -> tuple[LoanBook, dict[str, DataFrame]]:
     """Merge a delivery into the loan book; also returns the side reports."""
-    classified = delivery.classify(lines)
+    # Every output needs the lines; a reliable checkpoint classifies them once.
+    classified = session.cut_lineage(delivery.classify(lines))
     new_borrowers = delivery.load_table(classified, "borrower_table")
     new_loans = delivery.load_table(classified, "loan_table")
     admitted, refused = admitted_loans(new_loans, book.borrowers, new_borrowers)
@@ -118,6 +124,65 @@ def merge_delivery(book: LoanBook, lines: DataFrame) -> tuple[LoanBook, dict[str
     return merged, reports
 
 
+def delivery_reconciliation(book: LoanBook, lines: DataFrame, classified: DataFrame) -> DataFrame:
+    """Per delivered file, what became of every line received.
+
+    Lines received are resent copies, headers, loaded and quarantined lines;
+    ``appended`` counts the loaded rows that merging the delivery puts into
+    their table, new or replacing.
+    """
+    status = F.col("status")
+    distinct = classified.groupBy("file_name").agg(
+        F.count("*").alias("_distinct"),
+        F.count(F.when(status == "header", 1)).alias("headers"),
+        F.count(F.when(status == "loaded", 1)).alias("loaded"),
+        F.count(F.when(status == "rejected", 1)).alias("quarantined"),
+    )
+    loaded = {table: delivery.load_table(classified, table) for table in COLUMNS}
+    borrowers, loans = loaded["borrower_table"], loaded["loan_table"]
+    known_loans = book.loans.select("loan_id").unionByName(loans.select("loan_id"))
+    merged = [
+        delivery.latest_delivered(borrowers, "borrower_id"),
+        admitted_loans(loans, book.borrowers, borrowers)[0],
+        checked_rows(book.schedule, loaded["payment_schedule"], "schedule_id", known_loans).where("reason is null"),
+        checked_rows(book.repayments, loaded["loan_repayment"], "payment_id", known_loans).where("reason is null"),
+    ]
+    appended = reduce(DataFrame.union, [rows.select("file_name") for rows in merged]).groupBy("file_name").agg(F.count("*").alias("appended"))
+    return (
+        lines.groupBy("file_name")
+        .agg(F.count("*").alias("lines_received"))
+        .join(distinct, "file_name")
+        .join(appended, "file_name", "left")
+        .select(
+            "file_name",
+            "lines_received",
+            (F.col("lines_received") - F.col("_distinct")).alias("resent"),
+            "headers",
+            "loaded",
+            "quarantined",
+            F.coalesce("appended", F.lit(0).cast("bigint")).alias("appended"),
+        )
+    )
+
+
+def restated_loan_arrears(existing: DataFrame, admitted: DataFrame, arrears: DataFrame) -> DataFrame:
+    """Existing loans whose term, instalment or maturity a delivery changes, with their arrears.
+
+    A longer term can make a loan that is behind look current. Conflicting
+    copies of a loan give one row for each different set of old terms.
+    """
+    terms = {"term": "term", "instalment": "payment_frequency", "maturity_date": "maturity_date"}
+    old = existing.select("loan_id", *[F.col(c).alias(f"old_{name}") for name, c in terms.items()]).distinct()
+    new = admitted.select("loan_id", *[F.col(c).alias(f"new_{name}") for name, c in terms.items()])
+    same = reduce(Column.__and__, [F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in terms])
+    return (
+        old.join(new, "loan_id")
+        .where(~same)
+        .join(arrears, "loan_id", "left")
+        .select("loan_id", *[f"{age}_{name}" for name in terms for age in ("old", "new")], "arrears_amount", "days_past_due")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 
@@ -216,6 +281,18 @@ def nightly_loan_reporting(spark: SparkSession, book: LoanBook, lines: DataFrame
     return spark.createDataFrame(counts, "artefact string, rows bigint")
 
 
+def run_delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = read_table(spark, data_dir, "loan_file_lines")
+    return delivery_reconciliation(read_loan_book(spark, data_dir), lines, session.cut_lineage(delivery.classify(lines)))
+
+
+def run_restated_loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    book, classified = read_loan_book(spark, data_dir), session.cut_lineage(_classified(spark, data_dir))
+    loans, borrowers = (delivery.load_table(classified, t) for t in ("loan_table", "borrower_table"))
+    admitted, _ = admitted_loans(loans, book.borrowers, borrowers)
+    return restated_loan_arrears(book.loans, admitted, arrears.run_arrears_as_of(spark, data_dir))
+
+
 def run_nightly_loan_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     return nightly_loan_reporting(
         spark,
@@ -411,3 +488,15 @@ UNION ALL SELECT 'missed_payments', (
   SELECT COUNT(*) FROM pairs p WHERE p.loan_id IN (SELECT loan_id FROM m_s WHERE loan_id IS NOT NULL))
 UNION ALL SELECT 'loan_risk_report', (SELECT COUNT(*) FROM pairs)
 """
+
+RESTATED_LOAN_ARREARS_SQL = f"""
+WITH w AS ({_winners_sql(LOAN_FILE_LOAD_SQL, "loan_id")}),
+known AS (SELECT borrower_id FROM borrower_table UNION SELECT borrower_id FROM ({BORROWER_FILE_LOAD_SQL}) nb)
+SELECT DISTINCT l.loan_id, l.term AS old_term, w.term AS new_term, l.payment_frequency AS old_instalment,
+       w.payment_frequency AS new_instalment, l.maturity_date AS old_maturity_date,
+       w.maturity_date AS new_maturity_date, a.arrears_amount, a.days_past_due
+FROM loan_table l JOIN w USING (loan_id) LEFT JOIN ({arrears.ARREARS_AS_OF_SQL}) a ON a.loan_id = l.loan_id
+WHERE (w.borrower_id IS NULL OR w.borrower_id IN (SELECT borrower_id FROM known WHERE borrower_id IS NOT NULL))
+  AND (l.term IS DISTINCT FROM w.term OR l.payment_frequency IS DISTINCT FROM w.payment_frequency
+       OR l.maturity_date IS DISTINCT FROM w.maturity_date)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lendlens.plans import deliveries as dl
 from lendlens.sources import delivery
+from lendlens.sources.tables import read_loan_book, read_table
 
 from compare import duckdb_rows
 
@@ -174,3 +175,23 @@ def test_file_loads_match_reference_sql(spark, data_root, folder, job, sql):
 
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reconciliation_accounts_for_every_line(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    book, lines = read_loan_book(spark, data_dir), read_table(spark, data_dir, "loan_file_lines")
+    files = {r["file_name"]: r for r in dl.run_delivery_reconciliation(spark, data_dir).collect()}
+    received = {r["file_name"]: r["count"] for r in lines.groupBy("file_name").count().collect()}
+    assert {name: r["lines_received"] for name, r in files.items()} == received
+    assert all(r["lines_received"] == r["resent"] + r["headers"] + r["loaded"] + r["quarantined"] for r in files.values())
+    merged, reports = dl.merge_delivery(book, lines)
+    assert sum(r["quarantined"] for r in files.values()) == reports["quarantine"].count()
+    for table, before, after in [
+        ("payment_schedule", book.schedule, merged.schedule),
+        ("loan_repayment", book.repayments, merged.repayments),
+    ]:
+        appended = sum(r["appended"] for name, r in files.items() if name.startswith(f"{table}_"))
+        assert appended == after.count() - before.count()
+    delivered = merged.borrowers.exceptAll(book.borrowers).count()
+    assert sum(r["appended"] for name, r in files.items() if name.startswith("borrower_table_")) >= delivered

@@ -4,6 +4,7 @@ import pytest
 
 from lendlens.plans import arrears as ar
 from lendlens.plans import data_quality as dq
+from lendlens.plans import deliveries as dl
 from lendlens.plans import rate_history as rh
 from lendlens.plans import rates
 from lendlens.streaming import loan_streams as ls
@@ -20,6 +21,8 @@ from compare import assert_same_rows
         (ar.run_release_vintage_summary, ar.RELEASE_VINTAGE_SUMMARY_SQL),
         (ar.run_arrears_snapshot_history, ar.ARREARS_SNAPSHOT_HISTORY_SQL),
         (ar.run_roll_rate_matrix, ar.ROLL_RATE_MATRIX_SQL),
+        (ar.run_vintage_default_curves, ar.VINTAGE_DEFAULT_CURVES_SQL),
+        (dl.run_restated_loan_arrears, dl.RESTATED_LOAN_ARREARS_SQL),
         (rates.run_cross_rates, rates.CROSS_RATES_SQL),
         (rates.run_quote_coverage, rates.QUOTE_COVERAGE_SQL),
         (rh.run_rate_log_compaction, rh.RATE_LOG_COMPACTION_SQL),
