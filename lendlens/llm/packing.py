@@ -27,6 +27,8 @@ END_ID = 0
 TOKEN_COST = 512
 #: Sequences tried for a document, cheapest first, before it is cut to fill one.
 TRIES = 32
+#: Bytes of text packed together; token ids and pieces take many times that.
+PACKED_BYTES = 2 << 20
 
 
 def attention_cost(length: int, token_cost: float = TOKEN_COST) -> float:
@@ -84,7 +86,7 @@ def pack_documents(
 
     Returns one row per piece of a document: doc_id, start, length, ids_crc32,
     doc_tokens, sequence_id and offset, and with ``with_ids`` the token ids.
-    Each task packs about 8 MB of its texts at a time; as documents may be cut,
+    Each task packs about 2 MB of its texts at a time; as documents may be cut,
     only the last sequences of each such batch can have padding. A null text
     is an empty one, which still has its end id. Rows that repeat an id are
     packed as documents of their own.
@@ -95,7 +97,7 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(tokenizer_file)
         first_sequence = TaskContext.get().partitionId() << 32
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, limit=PACKED_BYTES):
             ids, ends = encoder.encode(batch.column(1))
             ids = np.insert(ids, ends[1:], end_id).astype("<u4")
             lengths = np.diff(ends) + 1
