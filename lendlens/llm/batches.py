@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text that operators work on at once.
 TEXT_BYTES = 8 << 20
+#: The same where texts are split into words, which take many times their size.
+SPLIT_BYTES = 1 << 20
 
 
 def by_text_size(batches: Iterator[pa.RecordBatch], text: int = 1, limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:

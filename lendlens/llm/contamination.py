@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lendlens.llm.batches import by_text_size
+from lendlens.llm.batches import SPLIT_BYTES, by_text_size
 from lendlens.llm.tables import benchmark, documents
 from lendlens.session import new_work_dir
 
@@ -60,7 +60,7 @@ def term_counts(texts: DataFrame, terms: set[bytes]) -> dict[bytes, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
-        for batch in by_text_size(batches, text=0):
+        for batch in by_text_size(batches, text=0, limit=SPLIT_BYTES):
             for text in batch.column(0).to_pylist():
                 found.update(filter(wanted.value.__contains__, words(text)))
         yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["term", "n"])
@@ -78,7 +78,7 @@ def build_index(texts: DataFrame, terms: list[bytes]) -> DataFrame:
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = numbers.value
-        for batch in by_text_size(batches, text=2):
+        for batch in by_text_size(batches, text=2, limit=SPLIT_BYTES):
             rows, found, places = [], [], []
             for row, text in enumerate(batch.column(2).to_pylist()):
                 split = words(text)
@@ -204,7 +204,7 @@ def find_contamination(
     found.groupBy("row_key").agg(F.collect_set(F.struct("item_id", "item_text")).alias("items")).write.parquet(path)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, limit=SPLIT_BYTES):
             keys, texts, items = (c.to_pylist() for c in batch.columns)
             hits = [_hits(t, i) for t, i in zip(texts, items)]
             yield pa.RecordBatch.from_arrays(

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlens.llm.batches import by_text_size
+from lendlens.llm.batches import SPLIT_BYTES, by_text_size
 from lendlens.llm.components import connected_components
 from lendlens.llm.minhash import band_keys, shingles
 from lendlens.llm.tables import documents, stored
@@ -33,7 +33,7 @@ def _signatures(texts: DataFrame) -> DataFrame:
     """Rows (doc_id, n_shingles, digest, bands); equal shingle sets have equal digests."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, limit=SPLIT_BYTES):
             sets = [shingles(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -50,7 +50,7 @@ def _signatures(texts: DataFrame) -> DataFrame:
 
 def _shingle_sets(texts: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_text_size(batches):
+        for batch in by_text_size(batches, limit=SPLIT_BYTES):
             sets = [shingles(t).view("int64") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
