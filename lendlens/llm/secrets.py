@@ -1,16 +1,22 @@
 """Finding secrets in texts with rules and a character network.
 
 Rules find the known forms: assignments to a secret's usual names, access keys
-and long hexadecimal strings. A small convolutional network reads every other
-long string with a digit together with the text around it, and adds those that
-look like the findings it was trained on. Its threshold is the highest that
-still finds a set share of the secrets kept back from training.
+and long hexadecimal strings. A small convolutional network reads every long
+string together with the text before it. It scores the rules' findings and adds
+the other strings that look like secrets. It learns secrets from the rules'
+findings and from random keys, and harmless strings from numbers and joined
+words: what no rule matches may be a secret and is not learned from. Its
+threshold is the highest that still finds a set share of the secrets kept back
+from training.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,10 +36,22 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 #: Least length of an assigned value.
 ASSIGNED_LENGTH = 12
 KINDS = ("assign", "access", "hex", "model")
-#: What the network looks at besides the rules' findings; it must hold a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: What the network looks at besides the rules' findings: strings as long as an assigned value.
+CANDIDATE = re.compile(r"""[A-Za-z0-9+/_][A-Za-z0-9+/_.@!#$%&*?^~-]{10,}[A-Za-z0-9+/_](?:==?(?![\w+/="']))?""")
+#: Words and numbers too short to be a secret.
+SHORT = re.compile(r"(?<![\w+/=-])(?:[A-Za-z]{1,11}|[0-9]{1,11})(?![\w+/=-])")
+JOINTS = ("", "", "_", "-", "/", ".", "@")
+#: Characters that keys and passwords are drawn from.
+ALPHABETS = (
+    "0123456789abcdef",
+    string.ascii_lowercase + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits,
+    string.ascii_letters + string.digits + "+/",
+    string.ascii_letters + string.digits + "_-.@!#$%&*?^~",
+)
 
-#: Documents searched for training findings, findings used, and recall to keep.
+#: Documents searched for training findings, findings used of each label, and recall to keep.
 TRAINING_DOCUMENTS, TRAINING_FINDINGS = 40_000, 4000
 RECALL = 0.99
 #: Characters read before a candidate's start and from there on.
@@ -53,14 +71,48 @@ def rule_findings(text: str) -> list[Span]:
 
 
 def candidates(text: str, known: list[Span]) -> list[Span]:
-    """Long strings with a digit that touch none of the known findings."""
-    found = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m[0]))]
-    return [c for c in found if not any(s < c[2] and c[0] < e for s, _, e in known)]
+    """Long strings that lie in none of the known findings."""
+    found = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)]
+    return [c for c in found if not any(s <= c[0] and c[2] <= e for s, _, e in known)] if known else found
+
+
+def surroundings(text: str, start: int, end: int | None = None) -> str:
+    """What the network reads: a fixed number of characters before a string's start and from there to its end."""
+    stop = start + AFTER if end is None else min(end, start + AFTER)
+    return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start:stop].ljust(AFTER, "\0")
+
+
+def _window(text: str, span: Span) -> str:
+    """The surroundings of a finding; of an assignment, those of its value."""
+    start, kind, end = span
+    return surroundings(text, ASSIGNED.match(text, start).start(2) if kind == 0 else start, end)
+
 
+def harmless_window(text: str) -> str | None:
+    """Short words from a place in the text, and numbers, joined to a string as long as a candidate.
+
+    Names, paths, addresses and compound words look like that. The place and
+    the numbers depend on the text alone.
+    """
+    rng = random.Random(zlib.crc32(text.encode()))
+    first = SHORT.search(text, rng.randrange(len(text))) if text else None
+    if not first:
+        return None
+    words = SHORT.findall(text, first.start(), first.start() + 200)[:-1] or [first[0]]  # the last may be cut
+    case = rng.choice((str, str, str.upper, str.title))
+    joint, numbers, length = rng.choice(JOINTS), rng.choice((0, 0.3, 1)), rng.randint(ASSIGNED_LENGTH, 30)
+    value = ""
+    while len(value) < length:
+        for word in words:
+            value += (joint if value else "") + (str(rng.randrange(10 ** rng.randint(1, 4))) if rng.random() < numbers else case(word))
+    return surroundings(text[: first.start()] + value[:length], first.start())
 
-def surroundings(text: str, start: int) -> str:
-    """The fixed number of characters around a candidate's start that the network reads."""
-    return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start : start + AFTER].ljust(AFTER, "\0")
+
+def random_keys(befores: list[str], count: int, seed: int = 0) -> list[str]:
+    """Windows of keys drawn from the usual characters, each after one of the given texts."""
+    rng = random.Random(seed)
+    keys = ("".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(ASSIGNED_LENGTH, AFTER))) for _ in range(count))
+    return [rng.choice(befores) + key.ljust(AFTER, "\0") for key in keys]
 
 
 def _codes(windows: list[str]) -> np.ndarray:
@@ -107,7 +159,7 @@ class SecretModel:
         }
 
 
-def fit(windows: list[str], labels: list[bool], steps: int = 600, rate: float = 0.01, seed: int = 0) -> SecretModel | None:
+def fit(windows: list[str], labels: list[bool], steps: int = 2000, rate: float = 0.01, seed: int = 0) -> SecretModel | None:
     """Train on labelled findings; a fifth is kept back to set the threshold.
 
     Without findings of both labels there is nothing to learn, and no model.
@@ -134,20 +186,19 @@ def fit(windows: list[str], labels: list[bool], steps: int = 600, rate: float =
 
 
 def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (window, secret): findings of the rules and other candidates, labelled by the rules.
+    """Rows (window, secret): the rules' findings as secrets, and a harmless string of each text.
 
-    A hexadecimal finding of digits alone, such as an account number, is no secret.
+    A hexadecimal finding of digits alone, such as an account number, is no
+    secret. Strings that no rule matches have no known label and are left out.
     """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, text=0):
             rows = set()
             for text in filter(None, batch.column(0).to_pylist()):
-                known = rule_findings(text)
-                for start, kind, end in known + candidates(text, known):
-                    if kind == 0:  # the value, which a candidate would start with
-                        start = ASSIGNED.match(text, start).start(2)
-                    rows.add((surroundings(text, start), kind < 3 and not text[start:end].isdigit()))
+                rows.update((_window(text, f), not text[f[0] : f[2]].isdigit()) for f in rule_findings(text))
+                if window := harmless_window(text):
+                    rows.add((window, False))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for w, _ in rows], pa.string()), pa.array([s for _, s in rows], pa.bool_())], names=["window", "secret"]
             )
@@ -156,20 +207,27 @@ def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 
 def fit_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> SecretModel | None:
-    """Train on at most ``TRAINING_FINDINGS`` findings from about ``TRAINING_DOCUMENTS`` documents, chosen by hash."""
+    """Train on at most ``TRAINING_FINDINGS`` findings of each label, and as many random keys as harmless strings.
+
+    They come from about ``TRAINING_DOCUMENTS`` documents, chosen by hash.
+    """
     share = int(min(1.0, TRAINING_DOCUMENTS / max(1, docs.count())) * 1_000_000)
     searched = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share)
-    rows = labelled_findings(searched, id_col, text_col).orderBy(F.xxhash64("window"), "window", "secret").limit(TRAINING_FINDINGS).collect()
-    return fit([r.window for r in rows], [r.secret for r in rows])
+    found = labelled_findings(searched, id_col, text_col).orderBy(F.xxhash64("window"), "window")
+    rows = [r for label in ("secret", "not secret") for r in found.where(label).limit(TRAINING_FINDINGS).collect()]
+    befores = [r.window[:BEFORE] for r in rows]
+    keys = random_keys(befores, sum(not r.secret for r in rows))
+    return fit([r.window for r in rows] + keys, [r.secret for r in rows] + [True] * len(keys))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_model), one per document row.
+    """Rows (doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_model, scores), one per document row.
 
     ``spans`` lists all findings as kind:start:end in characters, by start and
     then kind; ``base_sha256`` is the digest of the same list of the rules'
-    findings alone. A null text is an empty one. Without a model only the rules
-    find secrets.
+    findings alone. ``scores`` has the network's score of each of the spans. A null
+    text is an empty one. Without a model only the rules find secrets, and
+    ``scores`` is null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -181,35 +239,38 @@ def find_secrets(docs: DataFrame, model: SecretModel | None, id_col: str = "doc_
         for batch in by_text_size(batches):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             known = [rule_findings(t) for t in texts]
-            more: list[list[Span]] = [[] for _ in texts]
+            found = [[(span, None) for span in spans] for spans in known]
             if model:
-                open_ = [(row, c) for row, text in enumerate(texts) for c in candidates(text, known[row])]
+                found = [[] for _ in texts]
+                open_ = [(row, c) for row, text in enumerate(texts) for c in known[row] + candidates(text, known[row])]
                 for part in range(0, len(open_), 1000):
                     some = open_[part : part + 1000]
-                    scores = model.scores([surroundings(texts[row], c[0]) for row, c in some])
-                    for (row, c), score in zip(some, scores):
-                        if score >= model.threshold:
-                            more[row].append(c)
+                    scores = model.scores([_window(texts[row], c) for row, c in some])
+                    for (row, c), score in zip(some, scores.tolist()):
+                        if c[1] < 3 or score >= model.threshold:
+                            found[row].append((c, score))
+            found = [sorted(f) for f in found]
             counts = [pa.array([sum(s[1] == kind for s in spans) for spans in known], pa.int64()) for kind in range(3)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
                     *counts,
                     pa.array([hashlib.sha256(listed(spans).encode()).hexdigest() for spans in known]),
-                    pa.array([listed(a + b) for a, b in zip(known, more)]),
-                    pa.array(list(map(len, more)), pa.int64()),
+                    pa.array([listed([span for span, _ in f]) for f in found]),
+                    pa.array([len(f) - len(spans) for f, spans in zip(found, known)], pa.int64()),
+                    pa.array([[score for _, score in f] if model else None for f in found], pa.list_(pa.float64())),
                 ],
-                names=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_model"],
+                names=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_model", "scores"],
             )
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(
         find,
-        f"doc_id {dict(texts.dtypes)['doc_id']}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_model long",
+        f"doc_id {dict(texts.dtypes)['doc_id']}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_model long, scores array<double>",
     )
 
 
 def run_find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets in all documents, by rules and a network trained on the rules' findings."""
+    """Secrets in all documents, by rules and a network."""
     docs = documents(spark, tables_dir)
     return find_secrets(docs, fit_on(docs))
