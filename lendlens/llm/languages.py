@@ -9,12 +9,13 @@ temperature, and texts below a calibrated confidence can be rejected.
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm.batches import by_text_size
@@ -138,24 +139,51 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS, rate: float = 8
     return model
 
 
+def quotas(counts: dict[str, int], total: int) -> dict[str, int]:
+    """Texts to draw per label: all of a rare one, and of the others equally many."""
+    drawn = {}
+    for i, (label, count) in enumerate(sorted(counts.items(), key=lambda c: (c[1], c[0]))):
+        drawn[label] = min(count, -(-(total - sum(drawn.values())) // (len(counts) - i)))
+    return drawn
+
+
+def _drawn(texts: DataFrame) -> list[Row]:
+    """Rows (draw, label) of the texts to train on: those of each label with the least draws."""
+    counts = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
+    wanted = {label: n for label, n in quotas(counts, TRAINING_DOCUMENTS).items() if n}
+    # Draws are even over 64 bits, so that this bound lets somewhat more than the wanted number through.
+    shares = {label: min(1.0, (n + 8 * n**0.5 + 32) / counts[label]) for label, n in wanted.items()}
+    bounds = [(label, min((1 << 63) - 1, int(share * 2.0**64) - (1 << 63))) for label, share in shares.items()]
+    bounds = texts.sparkSession.createDataFrame(bounds, "label string, bound long")
+    found = sorted(texts.join(F.broadcast(bounds), "label").where("draw <= bound").select("draw", "label").collect())
+    places = Counter()
+    chosen = []
+    for row in found:
+        places[row.label] += 1
+        if places[row.label] <= wanted[row.label]:
+            chosen.append(row)
+    return chosen
+
+
 def fit_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
-    """Train on at most ``TRAINING_DOCUMENTS`` different texts, chosen by a hash of the text.
+    """Train on at most ``TRAINING_DOCUMENTS`` different texts, chosen per label by a hash of the text.
 
-    Rows without a text or a label are left out. Of a repeated text one row counts.
+    Rows without a text or a label are left out, however many they are. A
+    repeated text counts once, with the least of its labels.
     """
     known = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).dropna()
-    share = int(min(1.0, 8 * TRAINING_DOCUMENTS / max(1, labelled.count())) * 1_000_000)
-    chosen = (
-        known.withColumn("draw", F.xxhash64("text"))
-        .where(F.pmod("draw", F.lit(1_000_000)) < share)
-        .groupBy("draw")
-        .agg(F.min(F.struct("label", F.substring("text", 1, TRAINING_CHARS).alias("text"))).alias("row"))
+    known = known.withColumn("draw", F.xxhash64("text"))
+    chosen = _drawn(known.groupBy("draw").agg(F.min("label").alias("label")))
+    draws = labelled.sparkSession.createDataFrame(chosen, "draw long, label string")
+    rows = (
+        known.drop("label")
+        .join(F.broadcast(draws), "draw")
+        .groupBy("draw", "label")
+        .agg(F.min(F.substring("text", 1, TRAINING_CHARS)).alias("text"))
         .orderBy("draw")
-        .limit(TRAINING_DOCUMENTS)
-        .select("row.*")
         .collect()
     )
-    return fit([r.text for r in chosen], [r.label for r in chosen])
+    return fit([r.text for r in rows], [r.label for r in rows])
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
