@@ -2,7 +2,8 @@
 
 A document's cost is estimated as a linear part (its tokens) plus a quadratic
 one (attention among them). Documents are taken from the costliest down, and
-each goes to the sequence with the lowest cost so far that has room for it.
+each goes to the sequence with the lowest cost so far that has room for it. Only
+a document that no sequence has room for is cut.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ SEQUENCE_LENGTH = 1024
 END_ID = 0
 #: Cost of a token besides attention, in units of one attended pair of tokens.
 TOKEN_COST = 512
-#: Sequences tried for a document, cheapest first, before it is cut to fill one.
-TRIES = 32
 #: Bytes of text packed together; token ids and pieces take many times that.
 PACKED_BYTES = 2 << 20
 
@@ -50,25 +49,22 @@ def assign(lengths: np.ndarray, capacity: int = SEQUENCE_LENGTH) -> list[tuple[i
         if length % capacity:
             rest.append((length % capacity, doc, length - length % capacity))
     count = -(-sum(r[0] for r in rest) // capacity)
-    free = [(0.0, opened + i, 0) for i in range(count)]  # cost, sequence, tokens in it
+    room: list[list[tuple[float, int]]] = [[] for _ in range(capacity + 1)]  # by free tokens: heap of cost, sequence
+    room[capacity] = [(0.0, opened + i) for i in range(count)]
+    least = np.full(capacity + 1, np.inf)  # cost of each heap's first
+    least[capacity] = 0 if count else np.inf
     for length, doc, start in sorted(rest, key=lambda r: (-r[0], r[1])):
-        passed = []
-        while free and len(passed) < TRIES and free[0][2] + length > capacity:
-            passed.append(heapq.heappop(free))
-        if free and free[0][2] + length <= capacity:
-            cost, sequence, used = heapq.heappop(free)
-            pieces.append((doc, start, length, sequence, used))
-            if used + length < capacity:
-                heapq.heappush(free, (cost + attention_cost(length), sequence, used + length))
-            length = 0
-        for entry in passed:
-            heapq.heappush(free, entry)
-        while length:  # no room for all of it: fill the cheapest sequences
-            cost, sequence, used = heapq.heappop(free)
-            part = min(length, capacity - used)
-            pieces.append((doc, start, part, sequence, used))
-            if used + part < capacity:
-                heapq.heappush(free, (cost + attention_cost(part), sequence, used + part))
+        while length:
+            free = length + int(least[length:].argmin())
+            if least[free] == np.inf:  # no room for all of it: fill the cheapest sequence
+                free = 1 + int(least[1:].argmin())
+            cost, sequence = heapq.heappop(room[free])
+            least[free] = room[free][0][0] if room[free] else np.inf
+            part = min(length, free)
+            pieces.append((doc, start, part, sequence, capacity - free))
+            if part < free:
+                heapq.heappush(room[free - part], (cost + attention_cost(part), sequence))
+                least[free - part] = room[free - part][0][0]
             start, length = start + part, length - part
     return pieces
 

@@ -116,6 +116,19 @@ def test_packing_balances_cost():
     assert len(cost) == 8 and max(cost.values()) < 1.05 * min(cost.values())
 
 
+def test_packing_cuts_only_what_no_sequence_has_room_for():
+    lengths = np.random.default_rng(8).integers(1, 1000, 3000)
+    free, left = defaultdict(lambda: 1000), dict(enumerate(lengths.tolist()))
+    pieces = packing.assign(lengths, capacity=1000)
+    for _, _, _, sequence, _ in pieces:
+        free[sequence] = 1000
+    for doc, _, length, sequence, _ in pieces:
+        assert length == left[doc] or max(free.values()) < left[doc]
+        free[sequence] -= length
+        left[doc] -= length
+    assert not any(left.values()) and min(free.values()) >= 0
+
+
 def test_fingerprints(docs, texts):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     assert len(rows) == len(texts)
