@@ -157,10 +157,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents, with all their columns, with only the least id of each group."""
-    found = near_duplicates(docs, id_col, text_col)
-    gone = stored(found.where("not kept").select(F.col("doc_id").alias("_copy")).distinct(), "near-copies")
-    return docs.join(gone, docs[id_col] == gone["_copy"], "left_anti")
+    """The documents, with all their columns, with only one row of each group: that with the least id.
+
+    Rows are grouped by their texts, also where they repeat an id or have none.
+    Of texts without words, only rows that agree in id and text are copies.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows, "_row", text_col).select(F.col("doc_id").alias("_row"), "n_shingles", F.col("component_id").alias("_group"))
+    ids = rows.select("_row", F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"))
+    wordless = F.col("n_shingles") == 0
+    group = F.when(~wordless, F.col("_group")).alias("_group"), F.when(wordless, F.struct("_id", "_text")).alias("_same")
+    first = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row"))["_row"].alias("_row")
+    kept = stored(found.join(ids, "_row").groupBy(*group).agg(first).select("_row"), "near-kept")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -222,6 +222,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.columns == frame.columns and {r.doc_id for r in kept.collect()} == {i for i in sets if find(i) == i}
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "one text of some words"), (2, "One text of  some words"), (3, "quite another text than that"), (4, ""), (5, "")]
+    rows = rows * 2 + [(None, "no id but these words here")] * 3 + [(None, "one text of some words"), (3, "the same id with other words")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(map(tuple, near_duplicates.drop_near_duplicates(frame).collect()), key=str)
+    assert kept == sorted([rows[0], *rows[2:5], rows[10], rows[-1]], key=str)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(50)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
