@@ -22,9 +22,10 @@ from lendlens.llm.batches import by_text_size
 from lendlens.llm.tables import documents
 
 UNKNOWN = "und"
-#: Documents that a model is fitted on at most, and the characters taken from each.
+#: Documents that a model is fitted on at most, and the characters taken from
+#: each, in so many pieces from all over the text.
 TRAINING_DOCUMENTS = 4000
-TRAINING_CHARS = 600
+TRAINING_CHARS, PIECES = 600, 6
 #: Hashed subwords, embedding size and n-gram lengths in bytes.
 BUCKETS, DIMENSIONS, NGRAMS = 1 << 15, 8, (2, 3, 4)
 #: Bytes of text scored at once; each takes about a hundred bytes of memory.
@@ -147,6 +148,14 @@ def quotas(counts: dict[str, int], total: int) -> dict[str, int]:
     return drawn
 
 
+def excerpt(text: Column) -> Column:
+    """Pieces at even distances from the start to the end of a text; a short text is taken whole."""
+    size = TRAINING_CHARS // PIECES
+    starts = [F.floor((F.length(text) - size) * i / (PIECES - 1)).cast("int") + 1 for i in range(PIECES)]
+    pieces = F.concat_ws(" ", *[F.substring(text, start, F.lit(size)) for start in starts])
+    return F.when(F.length(text) <= TRAINING_CHARS, text).otherwise(pieces)
+
+
 def _drawn(texts: DataFrame) -> list[Row]:
     """Rows (draw, label) of the texts to train on: those of each label with the least draws."""
     counts = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
@@ -179,7 +188,7 @@ def fit_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang")
         known.drop("label")
         .join(F.broadcast(draws), "draw")
         .groupBy("draw", "label")
-        .agg(F.min(F.substring("text", 1, TRAINING_CHARS)).alias("text"))
+        .agg(F.min(excerpt(F.col("text"))).alias("text"))
         .orderBy("draw")
         .collect()
     )
