@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlens.sources.atomic_file import read_text, replace_text
+
 CURRENT = "_CURRENT"
 
 
@@ -20,29 +22,13 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     version = f"version-{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/{version}")
-    jvm = spark.sparkContext._jvm
-    fs, hadoop = jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
-    named, current = fs.Path(f"{path}/_{version}"), fs.Path(f"{path}/{CURRENT}")
-    out = named.getFileSystem(hadoop).create(named)
-    out.write(bytearray(version.encode()))
-    out.close()
-    overwrite = spark.sparkContext._gateway.new_array(getattr(fs, "Options$Rename"), 1)
-    overwrite[0] = getattr(fs, "Options$Rename").OVERWRITE
-    context = fs.FileContext.getFileContext(named.getFileSystem(hadoop).getUri(), hadoop)
-    context.rename(named, current, overwrite)
+    replace_text(spark, f"{path}/{CURRENT}", version)
     return read_published(spark, path).select(*df.columns)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a published table."""
-    return spark.read.parquet(f"{path}/{_current(spark, path)}")
-
-
-def _current(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(f"{path}/{CURRENT}")
-    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    version = read_text(spark, f"{path}/{CURRENT}")
+    if version is None:
+        raise FileNotFoundError(f"no table was published under {path}")
+    return spark.read.parquet(f"{path}/{version}")

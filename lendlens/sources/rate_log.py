@@ -44,8 +44,8 @@ def append_records(records: DataFrame, path: str) -> None:
     )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read the log back as typed rate records ('' for a missing base currency)."""
+def read_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read a log folder, or several, as typed rate records ('' for a missing base currency)."""
     df = (
         spark.read.schema(schemas.RATE_RECORD)
         .options(**_CSV)

@@ -5,26 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-TABLES = [
-    "borrower_table",
-    "loan_table",
-    "payment_schedule",
-    "loan_repayment",
-    "loan_file_lines",
-    "rate_runs",
-    "rate_log",
-    "tracked_currencies",
-]
-
-
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for table in Path(data_dir).glob("*.parquet"):
+        files = f"{table}/*.parquet" if table.is_dir() else table
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
