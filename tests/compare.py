@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 
+
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
