@@ -54,7 +54,7 @@ def admitted_loans(
     flagged = winners.join(known, "borrower_id", "left")
     ok = F.col("borrower_id").isNull() | F.col("_known").isNotNull()
     admitted = flagged.where(ok).select(*COLUMNS["loan_table"], "file_name")
-    refused = flagged.where(~ok).select("loan_id", "borrower_id", "file_name", "line_number")
+    refused = flagged.where(~ok).select(*COLUMNS["loan_table"], "file_name", "line_number")
     return admitted, refused
 
 
@@ -70,7 +70,8 @@ def checked_rows(existing: DataFrame, delivered: DataFrame, key: str, known_loan
     null or known; ids already present are never appended twice.
     """
     winners = delivery.latest_delivered(delivered, key)
-    present = existing.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_present", F.lit(True))
+    # The table keeps its place: only those of its ids that were delivered are shuffled.
+    present = existing.select(key).join(winners.select(key), key, "left_semi").distinct().withColumn("_present", F.lit(True))
     loans = known_loans.where(F.col("loan_id").isNotNull()).distinct().withColumn("_loan_known", F.lit(True))
     reason = F.when(F.col("_present").isNotNull(), "already_present").when(
         F.col("loan_id").isNotNull() & F.col("_loan_known").isNull(), "unknown_loan"

@@ -1,7 +1,8 @@
 """Comma-separated text in and out.
 
-* ``csv_load``: bulk-load headerless export files by position with a
-  declared schema and ``M/d/yyyy`` dates;
+* ``csv_export`` / ``csv_load``: headerless export files, read by position with
+  a declared schema and ``M/d/yyyy`` dates. Whole tables come back as they were,
+  line breaks in texts included;
 * ``report_csv_export`` / ``report_csv_read``: write a report as CSV text
   with a header line and ISO dates, and read such a report back with its
   types. Text is written exactly: surrounding spaces are kept and empty
@@ -26,20 +27,36 @@ _TEXT_OPTIONS = {
 }
 
 
-def csv_load(
-    spark: SparkSession,
-    path: str,
-    schema: T.StructType,
-    header: bool = False,
-    date_format: str = "M/d/yyyy",
-    mode: str = "FAILFAST",
-) -> DataFrame:
-    """Read headerless (by default) export files by column position."""
+#: Keeps every text as it is: spaces, quotes, line breaks, and null apart from empty text.
+_EXPORT_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "dateFormat": "M/d/yyyy",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def csv_export(df: DataFrame, path: str) -> None:
+    """Write a table as headerless export files: a null is an empty field, an empty text two quotes."""
+    df.write.options(**_EXPORT_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+
+
+def csv_load(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headerless export files with all values as they were written.
+
+    As a text may hold line breaks, a file is read by one task: export many
+    files rather than one large one. A line that does not fit stops the job.
+    """
     return (
         spark.read.schema(schema)
-        .option("header", header)
-        .option("dateFormat", date_format)
-        .option("mode", mode)
+        .options(**_EXPORT_OPTIONS)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
+        .option("multiLine", True)
+        .option("mode", "FAILFAST")
         .csv(path)
     )
 
