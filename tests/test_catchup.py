@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duckdb_rows
 from lendlens.plans import catchup
@@ -68,14 +69,18 @@ def test_days_continue_from_each_other(spark, data_root, tmp_path, folder):
     assert catchup.quarantined_lines(spark, root).count() == rejected
 
 
-def test_a_stopped_run_goes_on_with_the_unfinished_day(spark, medium_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_goes_on_with_the_unfinished_day(spark, small_dir, tmp_path, monkeypatch):
     whole, root = str(tmp_path / "whole"), str(tmp_path / "stopped")
-    catchup.catch_up(spark, _start(spark, medium_dir, whole), whole)
-    lines, real, parts = _start(spark, medium_dir, root), stored_book.write_part, []
+    # Two deliveries with two tables each.
+    every_other = F.timestamp_seconds(F.floor(F.unix_seconds("landed_at") / 172_800) * 172_800)
+    lines = _start(spark, small_dir, whole).withColumn("landed_at", every_other)
+    catchup.catch_up(spark, lines, whole)
+    _start(spark, small_dir, root)
+    real, parts = stored_book.write_part, []
 
     def failing(*args):
         parts.append(real(*args))
-        if len(parts) == 6:  # in the middle of the second day
+        if len(parts) == 4:  # in the middle of the second day
             raise RuntimeError("stopped")
         return parts[-1]
 
