@@ -1,9 +1,11 @@
 """Token counts of whole texts without building their token ids.
 
 Texts are cut into pre-tokens, each piece of text that the tokenizer encodes on
-its own. How often each document holds each pre-token is shuffled by
-pre-token, so that each distinct one is encoded once; its token count times
-its frequency adds up to the documents' totals.
+its own. A first pass counts them over the whole corpus and encodes each
+different one once, for its number of tokens. In the second pass every document
+joins its pre-tokens to these numbers. Those of the commonest pre-tokens are
+at hand in every task, which leaves few to shuffle, and none that is common
+enough to fill a task.
 """
 
 from __future__ import annotations
@@ -12,49 +14,58 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlens.llm.batches import by_text_size
-from lendlens.llm.tables import documents
+from lendlens.llm.tables import documents, stored
 from lendlens.llm.tokens import TokenEncoder, default_tokenizer_file
 
 TOKEN_LIMIT = 1024
-#: Bytes of text whose pre-tokens are counted together before the shuffle.
-BATCH_BYTES = 16 << 20
-#: Frequencies added up in a task before their sums are passed on.
-SUMMED_AT_ONCE = 4_000_000
+#: Pre-tokens whose lengths every task holds.
+AT_HAND = 300_000
+#: Longer pre-tokens, in bytes, are encoded where they are read: hardly any is read twice.
+LONGEST = 100
 
 
-def pretoken_frequencies(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (pretoken, doc_ids, times): how often a few documents hold a pre-token.
+def pretoken_lengths(texts: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Rows (pretoken, times, n_tokens): each different pre-token, how often the texts hold it, and its tokens.
 
-    One row per pre-token and batch of documents, so a pre-token that every
-    document holds still gives short rows.
+    Takes rows with a ``text`` column.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(tokenizer_file)
-        for batch in by_text_size(batches, limit=BATCH_BYTES):
-            coded, first = encoder.pieces(batch.column(1))
-            if not len(coded):
-                continue
-            doc = np.repeat(np.arange(len(batch)), np.diff(first))
-            code = coded.indices.to_numpy().astype(np.int64)
-            pair, times = np.unique(code * len(batch) + doc, return_counts=True)
-            ends = np.searchsorted(pair // len(batch), np.arange(len(coded.dictionary) + 1)).astype(np.int32)
-            ids = batch.column(0).cast(pa.int64()).take(pa.array(pair % len(batch)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    coded.dictionary.cast(pa.binary()),
-                    pa.ListArray.from_arrays(ends, ids),
-                    pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32))),
-                ],
-                names=["pretoken", "doc_ids", "times"],
-            )
-
-    texts = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    return texts.mapInArrow(count, "pretoken binary, doc_ids array<long>, times array<int>")
+        for batch in by_text_size(batches, text=0):
+            coded, _ = encoder.pieces(batch.column(0))
+            if len(coded):
+                pieces = coded.dictionary.cast(pa.binary())
+                times = pa.array(np.bincount(coded.indices.to_numpy(), minlength=len(pieces)))
+                short = pc.less_equal(pc.binary_length(pieces), LONGEST)
+                yield pa.RecordBatch.from_arrays([pieces.filter(short), times.filter(short)], names=["pretoken", "times"])
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TokenEncoder(tokenizer_file)
+        for batch in batches:
+            lengths = pa.array(encoder.piece_lengths(batch.column(0)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lengths], names=["pretoken", "times", "n_tokens"])
+
+    counts = texts.select("text").mapInArrow(count, "pretoken binary, times long")
+    counts = counts.groupBy("pretoken").agg(F.sum("times").alias("times"))
+    return counts.mapInArrow(measure, "pretoken binary, times long, n_tokens long")
+
+
+def commonest(lengths: DataFrame, most: int) -> DataFrame:
+    """The commonest pre-tokens, at most so many, taken in whole levels of frequency."""
+    level = F.floor(F.log2("times") * 8)
+    held, least = 0, None
+    for row in lengths.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row["level"]
+    return lengths.where(level >= least if least is not None else F.lit(False))
 
 
 def token_counts(
@@ -63,59 +74,67 @@ def token_counts(
     limit: int = TOKEN_LIMIT,
     id_col: str = "doc_id",
     text_col: str = "text",
+    at_hand: int = AT_HAND,
 ) -> DataFrame:
-    """Rows (doc_id, n_bytes, n_tokens, over_limit), one per document id.
+    """Rows (doc_id, n_bytes, n_tokens, over_limit), one per document row.
 
     Counts are those of encoding each whole text without added special tokens.
-    A null text counts as empty, with 0 bytes and 0 tokens. Ids must be whole
-    numbers; rows that repeat an id, or have none, are counted together as one
-    document.
+    A null text counts as empty, with 0 bytes and 0 tokens. Rows that repeat an
+    id, or have none, are counted one by one. Every task holds the lengths of
+    ``at_hand`` pre-tokens at most. Intermediate tables go to the session's
+    shared checkpoint folder.
     """
     tokenizer_file = tokenizer_file or default_tokenizer_file()
+    lengths = stored(pretoken_lengths(docs.select(F.col(text_col).alias("text")), tokenizer_file), "pretoken-lengths")
+    known = commonest(lengths, at_hand).select("pretoken", "n_tokens")
+    shared = docs.sparkSession.sparkContext.broadcast(known.toArrow().combine_chunks())
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One row per document with the tokens known here, and one for each of its other pre-tokens."""
         encoder = TokenEncoder(tokenizer_file)
-        ids, tokens, held = [], [], 0
-
-        def sums() -> pa.RecordBatch:
-            doc, place = np.unique(np.concatenate(ids), return_inverse=True)
-            total = np.bincount(place, weights=np.concatenate(tokens)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(doc), pa.array(total)], names=["doc_id", "n_tokens"])
-
-        for batch in batches:
-            each = encoder.piece_lengths(batch.column(0))
-            lists = batch.column(1)
-            times = batch.column(2).flatten().to_numpy()
-            found = lists.flatten()
-            weighted = np.repeat(each, lists.value_lengths().to_numpy()) * times
-            known = found.is_valid().to_numpy(zero_copy_only=False)
-            if not known.all():
-                total = int(weighted[~known].sum())
-                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([total])], names=["doc_id", "n_tokens"])
-            ids.append(found.drop_null().to_numpy())
-            tokens.append(weighted[known])
-            held += len(times)
-            if held >= SUMMED_AT_ONCE:
-                yield sums()
-                ids, tokens, held = [], [], 0
-        if held:
-            yield sums()
-
-    frequencies = pretoken_frequencies(docs, tokenizer_file, id_col, text_col)
-    tokens = frequencies.repartition("pretoken").mapInArrow(add_up, "doc_id long, n_tokens long")
-    sizes = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"),
+        common, tokens = (shared.value.column(i).combine_chunks() for i in (0, 1))
+        for batch in by_text_size(batches, text=3):
+            coded, first = encoder.pieces(batch.column(3))
+            pieces = coded.dictionary.cast(pa.binary())
+            found = pc.index_in(pieces, value_set=common)
+            each = pc.fill_null(tokens.take(found), 0).to_numpy(zero_copy_only=False).copy()
+            here = found.is_valid().to_numpy(zero_copy_only=False)
+            long = pc.greater(pc.binary_length(pieces), LONGEST).to_numpy(zero_copy_only=False)
+            if long.any():
+                each[long] = encoder.piece_lengths(pieces.filter(pa.array(long)))
+            code = coded.indices.to_numpy()
+            so_far = np.append(0, np.cumsum(each[code]))
+            row, doc, size = batch.columns[:3]
+            yield _rows(row, doc, size, pa.array(so_far[first[1:]] - so_far[first[:-1]]), pa.nulls(len(row), pa.binary()))
+            rare = np.flatnonzero(~(here | long)[code])
+            if len(rare):
+                owner = np.searchsorted(first, rare, side="right") - 1
+                pair, times = np.unique(owner * len(pieces) + code[rare], return_counts=True)
+                none = pa.nulls(len(pair), doc.type), pa.nulls(len(pair), pa.int64())
+                yield _rows(row.take(pa.array(pair // len(pieces))), *none, pa.array(times), pieces.take(pa.array(pair % len(pieces))))
+
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col(id_col).alias("doc_id"),
         F.coalesce(F.octet_length(F.col(text_col)), F.lit(0)).cast("long").alias("n_bytes"),
-        F.lit(0).cast("long").alias("n_tokens"),
+        F.col(text_col).alias("text"),
     )
+    kind = dict(rows.dtypes)["doc_id"]
+    counted = stored(rows.mapInArrow(add_up, f"row long, doc_id {kind}, n_bytes long, n long, pretoken binary"), "token-counts")
+    rare = counted.where("pretoken is not null").join(lengths, "pretoken")
+    rare = rare.groupBy("row").agg(F.sum(F.col("n") * F.col("n_tokens")).alias("more"))
+    n_tokens = F.col("n") + F.coalesce("more", F.lit(0))
     return (
-        sizes.unionByName(tokens.withColumn("n_bytes", F.lit(0).cast("long")))
-        .groupBy("doc_id")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-        .withColumn("over_limit", F.col("n_tokens") > limit)
+        counted.where("pretoken is null")
+        .join(rare, "row", "left")
+        .select("doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"))
     )
 
 
+def _rows(*columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(list(columns), names=["row", "doc_id", "n_bytes", "n", "pretoken"])
+
+
 def run_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
     return token_counts(documents(spark, tables_dir))

@@ -65,7 +65,7 @@ class TokenEncoder:
             return pa.array([], pa.string()).dictionary_encode(), np.zeros(len(texts) + 1, dtype=np.int64)
         data = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[ends[0] : ends[-1]]
         ends = ends - ends[0]
-        cuts = _cuts(data)
+        cuts = _cuts(data, ends)
         for special in self._special:
             for row in np.flatnonzero(pc.match_substring(texts, special).to_numpy(zero_copy_only=False)):
                 cuts[ends[row] : ends[row + 1]] = False
@@ -108,13 +108,13 @@ _KIND[0x20] = _SPACE
 _KIND[[*range(0x09, 0x0E), *range(0x1C, 0x20)]] = _BREAK
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """Where UTF-8 text can be cut without changing its pieces.
+def _cuts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where UTF-8 texts, joined end to end, can be cut without changing their pieces.
 
     That is before a space that a letter follows, after a run of letters that
     an ASCII non-letter ends, and between a single line break and a letter.
     Only ASCII letters and the Latin letters U+00C0 to U+00FF count here;
-    other text just gives longer pieces.
+    other text just gives longer pieces. Neighbouring texts do not matter.
     """
     kind = _KIND[data]
     lead = np.flatnonzero(data[:-1] == 0xC3)
@@ -122,9 +122,12 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     kind[lead] = kind[lead + 1] = _LETTER
     letter = kind == _LETTER
     cuts = np.zeros(len(data), dtype=bool)
-    cuts[:-1] = (kind[:-1] == _SPACE) & letter[1:]
+    starts = ends[ends < len(data)]
+    letter_next, one_break = np.append(letter[1:], False), np.append(True, (kind == _MARK) | letter)
+    letter_next[starts - 1], one_break[starts] = False, True
+    cuts[:-1] = (kind[:-1] == _SPACE) & letter_next[:-1]
     cuts[1:] |= letter[:-1] & (kind[1:] < _OTHER) & ~letter[1:]
-    cuts[2:] |= letter[2:] & (kind[1:-1] == _BREAK) & ((kind[:-2] == _MARK) | letter[:-2])
+    cuts[1:] |= letter[1:] & (kind[:-1] == _BREAK) & one_break[:-2]
     return cuts
 
 

@@ -68,9 +68,25 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert all(values[a:b].tolist() == w.ids for a, b, w in zip(ends, ends[1:], whole))
 
 
-def test_token_counts(docs, texts, ids):
-    rows = token_counts.token_counts(docs, limit=100).collect()
-    assert sorted(map(tuple, rows)) == [(i, len(t.encode()), len(ids[i]) - 1, len(ids[i]) > 101) for i, t in sorted(texts.items())]
+def test_pieces_do_not_depend_on_neighbouring_texts():
+    rng = random.Random(5)
+    encoder, seen = TokenEncoder(default_tokenizer_file()), {}
+    for _ in range(300):
+        texts = ["".join(rng.choices(["a", "the", " ", "\n", ".", "é", "ведро", "'s"], k=rng.randint(0, 6))) for _ in range(6)]
+        coded, first = encoder.pieces(pa.array(texts))
+        pieces = coded.to_pylist()
+        assert all(seen.setdefault(t, pieces[a:b]) == pieces[a:b] for t, a, b in zip(texts, first, first[1:]))
+
+
+@pytest.mark.parametrize("at_hand", [0, 5, token_counts.AT_HAND])
+def test_token_counts(docs, texts, ids, at_hand):
+    """With all, some and none of the pre-tokens' lengths at hand; rows that repeat an id, or have none, stay apart."""
+    unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") > 20, F.col("doc_id")))
+    rows = token_counts.token_counts(docs.unionByName(unnamed), limit=100, at_hand=at_hand).collect()
+    want = [(i, len(t.encode()), len(ids[i]) - 1, len(ids[i]) > 101) for i, t in texts.items()]
+    want += [(i if i > 20 else None, *rest) for i, *rest in want]
+    assert sorted(map(tuple, rows), key=repr) == sorted(want, key=repr)
+    assert token_counts.token_counts(docs.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("top", [1, 2, 300, 50_257, 2**32])
