@@ -1,13 +1,14 @@
 """Finding secrets in texts with rules and a character network.
 
 Rules find the known forms: assignments to a secret's usual names, access keys
-and long hexadecimal strings. A small convolutional network reads every long
-string together with the text before it. It scores the rules' findings and adds
-the other strings that look like secrets. It learns secrets from the rules'
-findings and from random keys, and harmless strings from numbers and joined
-words: what no rule matches may be a secret and is not learned from. Its
-threshold is the highest that still finds a set share of the secrets kept back
-from training.
+and long hexadecimal strings. A small convolutional network slides over every
+long string, together with the text before and after it. It scores the rules'
+findings and adds the other strings that look like secrets. It learns secrets
+from the rules' findings and from random keys, and harmless strings from
+numbers, long words and joined words: any other string that no rule matches may
+be a secret and is not learned from. Its threshold finds at least a set share
+of the secrets kept back from training, and lies halfway to the harmless
+strings where these score lower.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ import random
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,12 +43,15 @@ KINDS = ("assign", "access", "hex", "model")
 CANDIDATE = re.compile(r"""[A-Za-z0-9+/_][A-Za-z0-9+/_.@!#$%&*?^~-]{10,}[A-Za-z0-9+/_](?:==?(?![\w+/="']))?""")
 #: Words and numbers too short to be a secret.
 SHORT = re.compile(r"(?<![\w+/=-])(?:[A-Za-z]{1,11}|[0-9]{1,11})(?![\w+/=-])")
+#: A word so long that it is a candidate: letters in lower case, perhaps after a capital.
+LONG_WORD = re.compile(r"(?<![\w+/=.@-])[A-Z]?[a-z]{11,}(?![\w+/=@-])")
 JOINTS = ("", "", "_", "-", "/", ".", "@")
 #: Characters that keys and passwords are drawn from.
 ALPHABETS = (
     "0123456789abcdef",
     string.ascii_lowercase + string.digits,
     string.ascii_uppercase + string.digits,
+    string.ascii_letters,
     string.ascii_letters + string.digits,
     string.ascii_letters + string.digits + "+/",
     string.ascii_letters + string.digits + "_-.@!#$%&*?^~",
@@ -54,8 +60,9 @@ ALPHABETS = (
 #: Documents searched for training findings, findings used of each label, and recall to keep.
 TRAINING_DOCUMENTS, TRAINING_FINDINGS = 40_000, 4000
 RECALL = 0.99
-#: Characters read before a candidate's start and from there on.
-BEFORE, AFTER = 24, 48
+#: Characters that the network reads at once: before, inside and after a part of a string.
+BEFORE, INSIDE, AFTER = 24, 48, 16
+WINDOW = BEFORE + INSIDE + AFTER
 SYMBOLS, EMBEDDED, WIDTH, FILTERS = 128, 8, 5, 16
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -72,30 +79,50 @@ def rule_findings(text: str) -> list[Span]:
 
 def candidates(text: str, known: list[Span]) -> list[Span]:
     """Long strings that lie in none of the known findings."""
-    found = [(m.start(), 3, m.end()) for m in CANDIDATE.finditer(text)]
-    return [c for c in found if not any(s <= c[0] and c[2] <= e for s, _, e in known)] if known else found
-
-
-def surroundings(text: str, start: int, end: int | None = None) -> str:
-    """What the network reads: a fixed number of characters before a string's start and from there to its end."""
-    stop = start + AFTER if end is None else min(end, start + AFTER)
-    return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start:stop].ljust(AFTER, "\0")
-
-
-def _window(text: str, span: Span) -> str:
-    """The surroundings of a finding; of an assignment, those of its value."""
+    found, place, covered = [], 0, 0
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        while place < len(known) and known[place][0] <= start:
+            covered = max(covered, known[place][2])
+            place += 1
+        if end > covered:
+            found.append((start, 3, end))
+    return found
+
+
+def windows(text: str, start: int, end: int) -> list[str]:
+    """What the network reads of a string: all its parts in turn, each with the characters around it."""
+    found = []
+    for at in range(start, end, INSIDE):
+        stop = min(end, at + INSIDE)
+        inside = text[at:stop].ljust(INSIDE, "\0")
+        found.append(text[max(0, at - BEFORE) : at].rjust(BEFORE, "\0") + inside + text[stop : stop + AFTER].ljust(AFTER, "\0"))
+    return found
+
+
+def _windows(text: str, span: Span) -> list[str]:
+    """The windows of a finding; of an assignment, those of its value."""
     start, kind, end = span
-    return surroundings(text, ASSIGNED.match(text, start).start(2) if kind == 0 else start, end)
+    return windows(text, ASSIGNED.match(text, start).start(2) if kind == 0 else start, end)
 
 
-def harmless_window(text: str) -> str | None:
-    """Short words from a place in the text, and numbers, joined to a string as long as a candidate.
+def harmless_windows(text: str) -> list[str]:
+    """Up to two harmless strings as long as a candidate, each in its surroundings.
 
-    Names, paths, addresses and compound words look like that. The place and
-    the numbers depend on the text alone.
+    One is a long word of the text. The other joins short words from a place in
+    the text, and numbers, as names, paths and addresses do. The places and
+    numbers depend on the text alone.
     """
     rng = random.Random(zlib.crc32(text.encode()))
-    first = SHORT.search(text, rng.randrange(len(text))) if text else None
+    place = rng.randrange(len(text)) if text else 0
+    word = LONG_WORD.search(text, place)
+    found = windows(text, word.start(), word.end())[:1] if word else []
+    return found + [w for w in [joined_words(text, place, rng)] if w]
+
+
+def joined_words(text: str, place: int, rng: random.Random) -> str | None:
+    """The window of short words from a place on, and numbers, joined to one string."""
+    first = SHORT.search(text, place)
     if not first:
         return None
     words = SHORT.findall(text, first.start(), first.start() + 200)[:-1] or [first[0]]  # the last may be cut
@@ -105,20 +132,21 @@ def harmless_window(text: str) -> str | None:
     while len(value) < length:
         for word in words:
             value += (joint if value else "") + (str(rng.randrange(10 ** rng.randint(1, 4))) if rng.random() < numbers else case(word))
-    return surroundings(text[: first.start()] + value[:length], first.start())
+    before, after = text[max(0, first.start() - BEFORE) : first.start()], text[first.end() : first.end() + AFTER]
+    return windows(before + value[:length] + after, len(before), len(before) + length)[0]
 
 
-def random_keys(befores: list[str], count: int, seed: int = 0) -> list[str]:
-    """Windows of keys drawn from the usual characters, each after one of the given texts."""
+def random_keys(around: list[str], count: int, seed: int = 0) -> list[str]:
+    """Windows of keys drawn from the usual characters, each put into one of the given windows."""
     rng = random.Random(seed)
-    keys = ("".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(ASSIGNED_LENGTH, AFTER))) for _ in range(count))
-    return [rng.choice(befores) + key.ljust(AFTER, "\0") for key in keys]
+    keys = ("".join(rng.choices(rng.choice(ALPHABETS), k=rng.randint(ASSIGNED_LENGTH, INSIDE))) for _ in range(count))
+    return [w[:BEFORE] + key.ljust(INSIDE, "\0") + w[-AFTER:] for key in keys for w in [rng.choice(around)]]
 
 
 def _codes(windows: list[str]) -> np.ndarray:
     """Characters as numbers; all that are not ASCII share one."""
-    codes = np.array([list(map(ord, w)) for w in windows], dtype=np.int64).reshape(len(windows), BEFORE + AFTER)
-    return np.where(codes < SYMBOLS, codes, 1)
+    codes = np.frombuffer("".join(windows).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).reshape(len(windows), WINDOW)
+    return np.where(codes < SYMBOLS, codes, 1).astype(np.int64)
 
 
 @dataclass
@@ -138,7 +166,14 @@ class SecretModel:
         return seen, patches, best, pooled, 1 / (1 + np.exp(-(pooled @ w["output"] + w["bias"])))
 
     def scores(self, windows: list[str]) -> np.ndarray:
-        return self._forward(_codes(windows))[-1] if windows else np.zeros(0)
+        """Scores alone: each symbol's part in each filter is looked up, as it never changes after training."""
+        w, codes = self.weights, _codes(windows)
+        filters = w["filters"].reshape(WIDTH, EMBEDDED, FILTERS)
+        parts = np.einsum("se,oef->osf", w["embedding"], filters).astype(np.float32)
+        length = WINDOW - WIDTH + 1
+        maps = sum(parts[o][codes[:, o : o + length]] for o in range(WIDTH))
+        pooled = np.maximum(maps.max(axis=1) + w["filter_bias"], 0)
+        return 1 / (1 + np.exp(-(pooled @ w["output"] + w["bias"])))
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Of the mean cross-entropy."""
@@ -182,11 +217,15 @@ def fit(windows: list[str], labels: list[bool], steps: int = 2000, rate: float =
             model.weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
     secrets = held[truth[held] > 0] if truth[held].any() else np.flatnonzero(truth)
     model.threshold = float(np.quantile(model._forward(codes[secrets])[-1], 1 - RECALL, method="lower"))
+    others = held[truth[held] == 0]
+    if len(others):  # where the two are apart, halfway between them: unseen secrets may score a little lower
+        highest = float(np.quantile(model._forward(codes[others])[-1], RECALL, method="higher"))
+        model.threshold -= max(0.0, model.threshold - highest) / 2
     return model
 
 
 def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows (window, secret): the rules' findings as secrets, and a harmless string of each text.
+    """Rows (window, secret): the rules' findings as secrets, and harmless strings of each text.
 
     A hexadecimal finding of digits alone, such as an account number, is no
     secret. Strings that no rule matches have no known label and are left out.
@@ -196,9 +235,8 @@ def labelled_findings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         for batch in by_text_size(batches, text=0):
             rows = set()
             for text in filter(None, batch.column(0).to_pylist()):
-                rows.update((_window(text, f), not text[f[0] : f[2]].isdigit()) for f in rule_findings(text))
-                if window := harmless_window(text):
-                    rows.add((window, False))
+                rows.update((w, not text[f[0] : f[2]].isdigit()) for f in rule_findings(text) for w in _windows(text, f))
+                rows.update((w, False) for w in harmless_windows(text))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w for w, _ in rows], pa.string()), pa.array([s for _, s in rows], pa.bool_())], names=["window", "secret"]
             )
@@ -215,11 +253,18 @@ def fit_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> S
     searched = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < share)
     found = labelled_findings(searched, id_col, text_col).orderBy(F.xxhash64("window"), "window")
     rows = [r for label in ("secret", "not secret") for r in found.where(label).limit(TRAINING_FINDINGS).collect()]
-    befores = [r.window[:BEFORE] for r in rows]
-    keys = random_keys(befores, sum(not r.secret for r in rows))
+    keys = random_keys([r.window for r in rows], sum(not r.secret for r in rows))
     return fit([r.window for r in rows] + keys, [r.secret for r in rows] + [True] * len(keys))
 
 
+def best_scores(model: SecretModel, spans: Iterable[tuple[str, Span]]) -> Iterator[float]:
+    """For each string its best window's score; windows are scored a thousand at a time."""
+    owned = ((i, w) for i, (text, span) in enumerate(spans) for w in _windows(text, span))
+    scored = ((i, s) for part in batched(owned, 1000) for (i, _), s in zip(part, model.scores([w for _, w in part]).tolist()))
+    for _, scores in groupby(scored, key=itemgetter(0)):
+        yield max(s for _, s in scores)
+
+
 def find_secrets(docs: DataFrame, model: SecretModel | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Rows (doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_model, scores), one per document row.
 
@@ -243,12 +288,9 @@ def find_secrets(docs: DataFrame, model: SecretModel | None, id_col: str = "doc_
             if model:
                 found = [[] for _ in texts]
                 open_ = [(row, c) for row, text in enumerate(texts) for c in known[row] + candidates(text, known[row])]
-                for part in range(0, len(open_), 1000):
-                    some = open_[part : part + 1000]
-                    scores = model.scores([_window(texts[row], c) for row, c in some])
-                    for (row, c), score in zip(some, scores.tolist()):
-                        if c[1] < 3 or score >= model.threshold:
-                            found[row].append((c, score))
+                for (row, c), score in zip(open_, best_scores(model, ((texts[row], c) for row, c in open_))):
+                    if c[1] < 3 or score >= model.threshold:
+                        found[row].append((c, score))
             found = [sorted(f) for f in found]
             counts = [pa.array([sum(s[1] == kind for s in spans) for spans in known], pa.int64()) for kind in range(3)]
             yield pa.RecordBatch.from_arrays(
