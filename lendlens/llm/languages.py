@@ -9,8 +9,11 @@ temperature, and texts below a calibrated confidence can be rejected.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -22,10 +25,8 @@ from lendlens.llm.batches import by_text_size
 from lendlens.llm.tables import documents
 
 UNKNOWN = "und"
-#: Documents that a model is fitted on at most, and the characters taken from
-#: each, in so many pieces from all over the text.
+#: Documents that a model is fitted on at most.
 TRAINING_DOCUMENTS = 4000
-TRAINING_CHARS, PIECES = 600, 6
 #: Hashed subwords, embedding size and n-gram lengths in bytes.
 BUCKETS, DIMENSIONS, NGRAMS = 1 << 15, 8, (2, 3, 4)
 #: Bytes of text scored at once; each takes about a hundred bytes of memory.
@@ -63,13 +64,25 @@ def subwords(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
-def _averaged(table: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """Mean of the table's rows over each text's subwords; zero without any."""
+class Shares(NamedTuple):
+    """The different subwords of some texts: bucket, share of the text's subwords, and number of the text."""
+
+    buckets: np.ndarray
+    shares: np.ndarray
+    owners: np.ndarray
+
+    def averaged(self, table: np.ndarray, texts: int) -> np.ndarray:
+        """Mean of the table's rows over each text's subwords; zero without any."""
+        columns = [np.bincount(self.owners, table[self.buckets, i] * self.shares, minlength=texts) for i in range(table.shape[1])]
+        return np.stack(columns, 1)
+
+
+def subword_shares(texts: list[bytes]) -> Shares:
     buckets, owners = subwords(texts)
-    count = np.maximum(np.bincount(owners, minlength=len(texts))[: len(texts)], 1)
-    return np.stack(
-        [np.bincount(owners, table[buckets, i], minlength=len(texts))[: len(texts)] / count for i in range(table.shape[1])], 1
-    )
+    found, times = np.unique(owners.astype(np.int64) * BUCKETS + buckets, return_counts=True)
+    owners = found // BUCKETS
+    totals = np.bincount(owners, times, minlength=len(texts))
+    return Shares((found % BUCKETS).astype(np.int32), (times / totals[owners]).astype(np.float32), owners.astype(np.int32))
 
 
 @dataclass
@@ -83,7 +96,7 @@ class LanguageModel:
     threshold: float = 0.0
 
     def logits(self, texts: list[bytes]) -> np.ndarray:
-        return _averaged(self.scores, texts) + self.bias
+        return subword_shares(texts).averaged(self.scores, len(texts)) + self.bias
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
         return _softmax(self.logits(texts) / self.temperature)
@@ -94,8 +107,8 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[str], labels: list[str], steps: int = STEPS, rate: float = 8.0, seed: int = 0) -> LanguageModel:
-    """Train a model; every fifth text is kept back to calibrate it.
+def fit(texts: list[tuple[np.ndarray, np.ndarray]], labels: list[str], steps: int = STEPS, rate: float = 8.0, seed: int = 0) -> LanguageModel:
+    """Train on texts given by their subwords' buckets and shares; every fifth is kept back to calibrate the model.
 
     One language, or none, gives a model that always names it, or ``und``.
     """
@@ -105,30 +118,31 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS, rate: float = 8
     weights = np.zeros((DIMENSIONS, len(languages)), dtype=np.float32)
     bias = np.zeros(len(languages), dtype=np.float32)
     code = np.array([languages.index(x) for x in labels], dtype=np.int64)
-    data = [t.encode() for t in texts]
-    order = rng.permutation(len(data))
+
+    def joined(chosen: np.ndarray) -> Shares:
+        buckets, shares = zip(*(texts[i] for i in chosen))
+        return Shares(np.concatenate(buckets), np.concatenate(shares), np.repeat(np.arange(len(chosen), dtype=np.int32), list(map(len, buckets))))
+
+    order = rng.permutation(len(texts))
     held, used = order[::5], order[np.arange(len(order)) % 5 > 0]
     batches = [used[i : i + 64] for i in range(0, len(used), 64)]
-    read = [subwords([data[i] for i in b]) for b in batches]
     epochs = -(-steps // len(batches)) if batches else 0
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(len(batches)):
-            batch, (buckets, owners) = batches[i], read[i]
-            size = np.maximum(np.bincount(owners, minlength=len(batch)), 1).astype(np.float32)
-            mean = np.stack([np.bincount(owners, table[buckets, k], minlength=len(batch)) for k in range(DIMENSIONS)], 1)
-            mean = (mean / size[:, None]).astype(np.float32)
+            batch, read = batches[i], joined(batches[i])
+            mean = read.averaged(table, len(batch)).astype(np.float32)
             error = _softmax(mean @ weights + bias).astype(np.float32)
             error[np.arange(len(batch)), code[batch]] -= 1
             error /= len(batch)
-            back = (error @ weights.T) / size[:, None]
+            back = error @ weights.T
             weights -= step * mean.T @ error
             bias -= step * error.sum(axis=0)
             for k in range(DIMENSIONS):
-                table[:, k] -= step * np.bincount(buckets, back[owners, k], minlength=BUCKETS).astype(np.float32)
+                table[:, k] -= step * np.bincount(read.buckets, back[read.owners, k] * read.shares, minlength=BUCKETS).astype(np.float32)
     model = LanguageModel(languages, table @ weights, bias)
     if len(held) and len(languages) > 1:
-        logits = model.logits([data[i] for i in held])
+        logits = joined(held).averaged(model.scores, len(held)) + bias
         right = (np.arange(len(held)), code[held])
         heats = np.geomspace(0.3, 20, 60)
         loss = [-np.log(_softmax(logits / h)[right] + 1e-12).mean() for h in heats]
@@ -148,14 +162,6 @@ def quotas(counts: dict[str, int], total: int) -> dict[str, int]:
     return drawn
 
 
-def excerpt(text: Column) -> Column:
-    """Pieces at even distances from the start to the end of a text; a short text is taken whole."""
-    size = TRAINING_CHARS // PIECES
-    starts = [F.floor((F.length(text) - size) * i / (PIECES - 1)).cast("int") + 1 for i in range(PIECES)]
-    pieces = F.concat_ws(" ", *[F.substring(text, start, F.lit(size)) for start in starts])
-    return F.when(F.length(text) <= TRAINING_CHARS, text).otherwise(pieces)
-
-
 def _drawn(texts: DataFrame) -> list[Row]:
     """Rows (draw, label) of the texts to train on: those of each label with the least draws."""
     counts = {r.label: r["count"] for r in texts.groupBy("label").count().collect()}
@@ -174,8 +180,8 @@ def _drawn(texts: DataFrame) -> list[Row]:
     return chosen
 
 
-def fit_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
-    """Train on at most ``TRAINING_DOCUMENTS`` different texts, chosen per label by a hash of the text.
+def training_texts(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> DataFrame:
+    """Rows (draw, label, text): at most ``TRAINING_DOCUMENTS`` different texts, chosen per label by a hash of the text.
 
     Rows without a text or a label are left out, however many they are. A
     repeated text counts once, with the least of its labels.
@@ -184,15 +190,35 @@ def fit_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang")
     known = known.withColumn("draw", F.xxhash64("text"))
     chosen = _drawn(known.groupBy("draw").agg(F.min("label").alias("label")))
     draws = labelled.sparkSession.createDataFrame(chosen, "draw long, label string")
-    rows = (
-        known.drop("label")
-        .join(F.broadcast(draws), "draw")
-        .groupBy("draw", "label")
-        .agg(F.min(excerpt(F.col("text"))).alias("text"))
-        .orderBy("draw")
-        .collect()
-    )
-    return fit([r.text for r in rows], [r.label for r in rows])
+    return known.drop("label").join(F.broadcast(draws), "draw").groupBy("draw", "label").agg(F.min("text").alias("text"))
+
+
+def fit_on(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> LanguageModel:
+    """Train on the whole of each of the :func:`training_texts`.
+
+    Every task counts the subwords of its texts. One task trains on these
+    counts, whose number the choice of texts bounds, and returns the model.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_text_size(batches, text=2, limit=SCORED_BYTES):
+            read = subword_shares([t.encode() for t in batch.column(2).to_pylist()])
+            ends = pa.array(np.searchsorted(read.owners, np.arange(len(batch) + 1)).astype(np.int32))
+            buckets, shares = (pa.ListArray.from_arrays(ends, pa.array(x)) for x in read[:2])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], buckets, shares], names=["draw", "label", "buckets", "shares"])
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
+        for batch in batches:
+            lists = [[x.values.to_numpy() for x in batch.column(i)] for i in (2, 3)]
+            rows += zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *lists)
+        rows.sort(key=lambda r: r[0])
+        model = fit([r[2:] for r in rows], [r[1] for r in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    texts = training_texts(labelled, text_col, label_col).select("draw", "label", "text")
+    counted = texts.mapInArrow(count, "draw long, label string, buckets array<int>, shares array<float>")
+    return pickle.loads(counted.repartition(1).mapInArrow(train, "model binary").first()["model"])
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
