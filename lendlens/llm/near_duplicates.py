@@ -162,14 +162,17 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows are grouped by their texts, also where they repeat an id or have none.
     Of texts without words, only rows that agree in id and text are copies.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = near_duplicates(rows, "_row", text_col).select(F.col("doc_id").alias("_row"), "n_shingles", F.col("component_id").alias("_group"))
-    ids = rows.select("_row", F.col(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"))
+    row = "row"
+    while row in docs.columns:
+        row = f"_{row}"
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicates(rows, row, text_col).select(F.col("doc_id").alias("row"), "n_shingles", F.col("component_id").alias("linked"))
+    ids = rows.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
     wordless = F.col("n_shingles") == 0
-    group = F.when(~wordless, F.col("_group")).alias("_group"), F.when(wordless, F.struct("_id", "_text")).alias("_same")
-    first = F.min(F.struct(F.col("_id").isNull().alias("unnamed"), "_id", "_row"))["_row"].alias("_row")
-    kept = stored(found.join(ids, "_row").groupBy(*group).agg(first).select("_row"), "near-kept")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    group = F.when(~wordless, F.col("linked")).alias("linked"), F.when(wordless, F.struct("id", "text")).alias("same")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row"))["row"].alias(row)
+    kept = stored(found.join(ids, "row").groupBy(*group).agg(first).select(row), "near-kept")
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

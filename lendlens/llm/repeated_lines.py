@@ -73,10 +73,10 @@ def _doubled(ranks: DataFrame, reach: int) -> DataFrame:
 
 def _later_copies(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Those of the runs that equal an earlier one, in order of document id and position."""
-    longest = runs.agg(F.max("size")).first()[0] or 0
+    reaches = {1 << r.level for r in runs.select(F.floor(F.log2("size")).alias("level")).distinct().collect()}
     ranks = lines.select("row_key", "pos", "line", F.lit(0).cast("long").alias("place"))
-    found, reach = None, 1
-    while reach <= longest:
+    found, reach = runs.where("false").select("row_key", "pos", "size"), 1
+    while reach <= max(reaches, default=0):
         # A run is told by the ranks of its first and of its last ``reach`` lines.
         here = runs.where(F.col("size").between(reach, 2 * reach - 1)).withColumn("tail", F.col("pos") + F.col("size") - reach)
         head = ranks.select("row_key", "pos", F.struct("line", "place").alias("head_rank"))
@@ -85,12 +85,12 @@ def _later_copies(lines: DataFrame, runs: DataFrame) -> DataFrame:
         same = ["size", "head_rank", "tail_rank"]
         at = F.struct("doc_id", "row_key", "pos")
         firsts = here.groupBy(*same).agg(F.min(at).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-        later = here.join(firsts, same).where(at != F.col("earliest")).select("row_key", "pos", "size")
-        found = later if found is None else found.unionByName(later)
+        if reach in reaches:  # stored at once, so that no plan holds the joins of several rounds
+            found = found.unionByName(stored(here.join(firsts, same).where(at != F.col("earliest")).select("row_key", "pos", "size"), "later-runs"))
         reach *= 2
-        if reach <= longest:
+        if reach <= max(reaches):
             ranks = stored(_doubled(ranks, reach // 2), "suffix-ranks")
-    return found if found is not None else runs.select("row_key", "pos", "size")
+    return found
 
 
 def delete_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,15 +109,16 @@ def delete_repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, id_col
     gone = _later_copies(lines, runs).select("row_key", F.explode(F.expr("sequence(pos, pos + size - 1)")).alias("pos")).distinct()
     island = F.col("pos") - F.row_number().over(Window.partitionBy("row_key").orderBy("pos"))
     spans = gone.withColumn("island", island).groupBy("row_key", "island").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
-    spans = spans.groupBy(F.col("row_key").alias("_key")).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    spans = stored(spans.groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "deleted-spans")
+    deleted = spans["spans"]  # told apart by its table: the documents may have a column of that name
 
     def kept(_, pos):
-        return ~F.exists("_spans", lambda s: pos.between(s["first"], s["last"]))
+        return ~F.exists(deleted, lambda s: pos.between(s["first"], s["last"]))
 
-    removed = F.aggregate("_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
-    text = F.when(F.col("_spans").isNull(), docs[text_col]).otherwise(F.array_join(F.filter(F.split(docs[text_col], "\n"), kept), "\n"))
+    removed = F.aggregate(deleted, F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)
+    text = F.when(deleted.isNull(), docs[text_col]).otherwise(F.array_join(F.filter(F.split(docs[text_col], "\n"), kept), "\n"))
     # The spans grow with the corpus, so they are never broadcast; hashing them spares a sort of the texts.
-    joined = docs.join(spans.hint("shuffle_hash"), key == F.col("_key"), "left")
+    joined = docs.join(spans.hint("shuffle_hash"), key == spans["row_key"], "left")
     columns = [text.alias(c) if c == text_col else docs[c] for c in docs.columns if c != "removed_lines"]
     return joined.select(*columns, F.coalesce(removed, F.lit(0)).alias("removed_lines"))
 
