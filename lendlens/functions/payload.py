@@ -27,10 +27,12 @@ PROVIDER_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 def parse_body(text: Column) -> Column:
     """The parsed body, or null unless the text is exactly one JSON value.
 
-    The JSON reader alone would ignore what follows the first value.
+    The JSON reader alone would ignore what follows the first value. A text
+    that ends the array it is put into early does not fit into an object.
     """
     values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(values == 1, F.from_json(text, PAYLOAD_PARSE, _PARSE_OPTIONS))
+    after = F.get_json_object(F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')), "$.end")
+    return F.when((values == 1) & (after == "1"), F.from_json(text, PAYLOAD_PARSE, _PARSE_OPTIONS))
 
 
 def parse_bodies(texts: Column) -> Column:

@@ -45,6 +45,12 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    folder, system = _path(spark, path)
+    system.delete(folder, True)
+
+
 def replace_state(spark: SparkSession, path: str, state: dict) -> None:
     replace_text(spark, path, json.dumps(state))
 

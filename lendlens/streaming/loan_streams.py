@@ -1,11 +1,10 @@
 """Streaming jobs fed by repayments and delivered file lines.
 
-Each micro-batch is reduced to a small partial result (counts per loan,
-the best row per loan, totals per (day, loan)) and written under its batch
-id; the current table is the aggregate of those partial results. Partial
-results are associative, so the final table does not depend on arrival
-order or on how rows were split into batches, and a retried batch replaces
-only its own part.
+Missed payments and latest repayments are stored tables that every batch
+updates (see ``bucketed_table``). Daily collections and file lines are written
+as one partial result per batch, under its id: the current table is their
+aggregate. Neither depends on arrival order or on how rows were split into
+batches, and a retried batch counts once.
 """
 
 from __future__ import annotations
@@ -19,37 +18,47 @@ from lendlens.operators import ranking
 from lendlens.sources import delivery
 from lendlens.sources.tables import LoanBook, read_loan_book
 from lendlens.streaming.batches import BatchParts, run_available_now, stream_table
+from lendlens.streaming.bucketed_table import BucketedTable
 
-PAID_COUNTS = T.StructType([T.StructField("loan_id", T.StringType()), T.StructField("paid", T.LongType())])
-
+MISSED = T.StructType(
+    [
+        T.StructField("borrower_id", T.StringType()),
+        T.StructField("loan_id", T.StringType()),
+        T.StructField("scheduled", T.LongType()),
+        T.StructField("paid", T.LongType()),
+        T.StructField("missed_payments", T.LongType()),
+    ]
+)
 
-def stream_paid_counts(repayments_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Per batch: repayment rows per loan."""
-    parts = BatchParts(out_dir)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(F.count(F.lit(1)).alias("paid"))
-        parts.write(counts, "paid_counts", batch_id)
+def missed_payments_table(spark: SparkSession, path: str) -> BucketedTable:
+    return BucketedTable(spark, path, "loan_id", MISSED)
 
-    run_available_now(repayments_stream, checkpoint, process)
 
+def stream_missed_payments(book: LoanBook, repayments_stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Keep a table of missed payments current: each batch updates the loans that it holds payments of.
 
-def current_missed_payments(spark: SparkSession, book: LoanBook, out_dir: str) -> DataFrame:
-    """Missed payments from the static tables and the streamed repayment counts."""
-    paid = BatchParts(out_dir).read(spark, "paid_counts", PAID_COUNTS)
-    paid = paid.groupBy("loan_id").agg(F.sum("paid").alias("_paid"))
-    scheduled = (
-        book.schedule.where(F.col("loan_id").isNotNull())
-        .groupBy("loan_id")
-        .agg(F.count(F.lit(1)).alias("_scheduled"))
-    )
-    return (
+    The table starts with every loan unpaid. The stream's own state counts the
+    repayments of each loan, so a batch costs the same however long the history.
+    """
+    spark = book.loans.sparkSession
+    table = missed_payments_table(spark, path)
+    scheduled = book.schedule.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(F.count(F.lit(1)).alias("scheduled"))
+    unpaid = F.lit(None).cast("long")
+    loans = (
         book.borrowers.select("borrower_id")
         .join(book.loans.select("borrower_id", "loan_id"), "borrower_id")
         .join(scheduled, "loan_id")
-        .join(paid, "loan_id", "left")
-        .select("borrower_id", "loan_id", (F.col("_scheduled") - F.col("_paid")).alias("missed_payments"))
+        .select("borrower_id", "loan_id", "scheduled", unpaid.alias("paid"), unpaid.alias("missed_payments"))
     )
+    table.change(loans, -1, lambda _, started: started)
+    paid = repayments_stream.where(F.col("loan_id").isNotNull()).groupBy("loan_id").agg(F.count(F.lit(1)).alias("now"))
+
+    def recounted(rows: DataFrame, counts: DataFrame) -> DataFrame:
+        known = rows.join(counts, "loan_id", "left").withColumn("paid", F.coalesce("now", "paid"))
+        return known.withColumn("missed_payments", F.col("scheduled") - F.col("paid"))
+
+    run_available_now(paid, checkpoint, lambda batch, number: table.change(batch, number, recounted), output_mode="update")
 
 
 LATEST = T.StructType(
@@ -62,24 +71,22 @@ LATEST = T.StructType(
 )
 
 
-def stream_latest_repayment(repayments_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Per batch: the newest repayment row of each loan seen in the batch."""
-    parts = BatchParts(out_dir)
+def latest_repayment_table(spark: SparkSession, path: str) -> BucketedTable:
+    return BucketedTable(spark, path, "loan_id", LATEST)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        best = ranking.first_per_key(
-            batch.where(F.col("loan_id").isNotNull()), ["loan_id"], ranking.latest_repayment_order()
-        )
-        parts.write(best.select(*LATEST.fieldNames()), "latest", batch_id)
 
-    run_available_now(repayments_stream, checkpoint, process)
+def stream_latest_repayment(repayments_stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Keep a table with the newest repayment of each loan: one row per loan, however many batches."""
+    table = latest_repayment_table(repayments_stream.sparkSession, path)
 
+    def newest(rows: DataFrame) -> DataFrame:
+        return ranking.first_per_key(rows, ["loan_id"], ranking.latest_repayment_order()).select(*LATEST.fieldNames())
 
-def current_latest_repayment(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = BatchParts(out_dir).read(spark, "latest", LATEST)
-    return ranking.first_per_key(parts, ["loan_id"], ranking.latest_repayment_order()).select(
-        "loan_id", "amount_paid", "date_paid"
-    )
+    def process(batch: DataFrame, number: int) -> None:
+        fresh = newest(batch.where(F.col("loan_id").isNotNull()))
+        table.change(fresh, number, lambda rows, new: newest(rows.unionByName(new)))
+
+    run_available_now(repayments_stream, checkpoint, process)
 
 
 DAY_TOTALS = T.StructType(
@@ -159,14 +166,15 @@ def stream_loan_file_ingest(lines_stream: DataFrame, out_dir: str, checkpoint: s
 
 def run_streaming_missed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     work = session.new_work_dir(spark, "stream_missed")
-    stream_paid_counts(stream_table(spark, data_dir, "loan_repayment"), f"{work}/out", f"{work}/checkpoint")
-    return current_missed_payments(spark, read_loan_book(spark, data_dir), f"{work}/out")
+    repayments = stream_table(spark, data_dir, "loan_repayment")
+    stream_missed_payments(read_loan_book(spark, data_dir), repayments, f"{work}/table", f"{work}/checkpoint")
+    return missed_payments_table(spark, f"{work}/table").read().select("borrower_id", "loan_id", "missed_payments")
 
 
 def run_streaming_latest_repayment(spark: SparkSession, data_dir: str) -> DataFrame:
     work = session.new_work_dir(spark, "stream_latest")
-    stream_latest_repayment(stream_table(spark, data_dir, "loan_repayment"), f"{work}/out", f"{work}/checkpoint")
-    return current_latest_repayment(spark, f"{work}/out")
+    stream_latest_repayment(stream_table(spark, data_dir, "loan_repayment"), f"{work}/table", f"{work}/checkpoint")
+    return latest_repayment_table(spark, f"{work}/table").read().select("loan_id", "amount_paid", "date_paid")
 
 
 def run_streaming_daily_collections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,21 +59,25 @@ DEDUP_SCHEMA = T.StructType(
 
 
 def streaming_run_dedup(runs_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Emit each run id once, from its earliest-landed row; seen ids persist in the output."""
+    """Emit each run id once, from its earliest-landed row.
+
+    The stream's state remembers in which batch an id first came. A batch
+    emits the ids that are new in it, at the same cost however long the history.
+    """
+    columns = ["landed_at", "fetched_at", "collector"]
+    seen = (
+        runs_stream.where(F.col("run_id").isNotNull())
+        .withColumn("now", F.current_timestamp())  # the same for a whole batch, also when it is repeated
+        .groupBy("run_id")
+        .agg(F.min(F.struct(*columns)).alias("first"), F.min("now").alias("came"), F.max("now").alias("batch"))
+    )
     parts = BatchParts(out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = Window.partitionBy("run_id").orderBy("landed_at", "fetched_at", "collector")
-        fresh = (
-            batch.where(F.col("run_id").isNotNull())
-            .withColumn("_rn", F.row_number().over(first))
-            .where("_rn = 1")
-            .select(*DEDUP_SCHEMA.fieldNames())
-        )
-        seen = parts.read(batch.sparkSession, "runs", DEDUP_SCHEMA, before=batch_id).select("run_id")
-        parts.write(fresh.join(seen, "run_id", "left_anti"), "runs", batch_id)
+        fresh = batch.where("came = batch").select("run_id", "first.*").select(*DEDUP_SCHEMA.fieldNames())
+        parts.write(fresh, "runs", batch_id)
 
-    run_available_now(runs_stream.select(*DEDUP_SCHEMA.fieldNames()), checkpoint, process)
+    run_available_now(seen, checkpoint, process, output_mode="update")
 
 
 WINDOW_SCHEMA = T.StructType(
@@ -93,38 +97,40 @@ def streaming_daily_rate_window(
 ) -> None:
     """Daily statistics per currency by capture time, accepting late runs.
 
-    The window state lives in the checkpoint; each batch emits the windows it
-    changed, and a window's state is dropped once the watermark passes it.
+    A day is written once, when the stream's capture time has passed its end by
+    ``lateness``. Until then it lives in the stream's state: see :func:`open_days`.
     """
     quotes = rates.quote_rows(rates.parse_runs(runs_stream), codes).where(F.col("usd_rate").isNotNull())
-    agg = (
+    days = (
         quotes.select("_event_at", "currency_to", "usd_rate")
         .withWatermark("_event_at", lateness)
         .groupBy(F.window("_event_at", "1 day"), "currency_to")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.avg("usd_rate").alias("mean_rate"),
-            F.min("usd_rate").alias("low"),
-            F.max("usd_rate").alias("high"),
-        )
+        .agg(F.count(F.lit(1)).alias("records"), F.sum("usd_rate").alias("total"), F.min("usd_rate").alias("low"), F.max("usd_rate").alias("high"))
     )
     parts = BatchParts(out_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parts.write(
-            batch.select(dates.utc_date(F.col("window.start")).alias("day"), *WINDOW_SCHEMA.fieldNames()[1:]),
-            "windows",
-            batch_id,
-        )
+        parts.write(_day_rows(batch), "days", batch_id)
+
+    run_available_now(days, checkpoint, process)
+
+
+def _day_rows(windows: DataFrame) -> DataFrame:
+    mean = (F.col("total") / F.col("records")).alias("mean_rate")
+    return windows.select(dates.utc_date(F.col("window.start")).alias("day"), "currency_to", "records", mean, "low", "high")
+
 
-    run_available_now(agg, checkpoint, process, output_mode="update")
+def closed_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The final rows of all days that have closed."""
+    return BatchParts(out_dir).read(spark, "days", WINDOW_SCHEMA).select(*WINDOW_SCHEMA.fieldNames())
 
 
-def read_daily_rate_window(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest emitted value of every (day, currency) window."""
-    parts = BatchParts(out_dir).read(spark, "windows", WINDOW_SCHEMA)
-    latest = Window.partitionBy("day", "currency_to").orderBy(F.col("batch_id").desc())
-    return parts.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select(*WINDOW_SCHEMA.fieldNames())
+def open_days(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The days that have not closed yet, with the values of all runs read so far, from the stream's state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    counts = ["records", "total", "low", "high"]
+    values = [F.col(f"value.`{field}`").alias(name) for field, name in zip(state.schema["value"].dataType.fieldNames(), counts)]
+    return _day_rows(state.select(F.col("key").getField(state.schema["key"].dataType.fieldNames()[0]).alias("window"), "key.currency_to", *values))
 
 
 # ---------------------------------------------------------------------------
@@ -160,11 +166,12 @@ def run_streaming_run_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_streaming_daily_rate_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed days and, as the input ends here, those still open."""
     work = session.new_work_dir(spark, "daily_rate_window")
     streaming_daily_rate_window(
         stream_table(spark, data_dir, "rate_runs"), _codes(spark, data_dir), f"{work}/out", f"{work}/checkpoint"
     )
-    return read_daily_rate_window(spark, f"{work}/out")
+    return closed_days(spark, f"{work}/out").unionByName(open_days(spark, f"{work}/checkpoint"))
 
 
 STREAMING_RUN_DEDUP_SQL = """

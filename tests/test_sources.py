@@ -1,7 +1,10 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from lendlens import schemas
+from lendlens.functions import payload
 from lendlens.plans import loan_reports, rates
 from lendlens.sources import csv_io, landed_runs
 from lendlens.sources.tables import LoanBook
@@ -54,3 +57,10 @@ def test_landed_runs_json_lines(spark, tmp_path):
     runs = landed_runs.read_landed_runs(spark, str(tmp_path / "landing"))
     got = [tuple(r) for r in rates.exchange_rate_records(runs, ["KES"]).collect()]
     assert got == [("2024-01-02 01:00:03", "USD", 160.0, 0.0062, "KES")]
+
+
+def test_a_body_is_exactly_one_json_value(spark):
+    # Deliberately broken bodies.
+    bodies = ['{"from":"USD"}', ' {"from":"USD"} ', '{"from":"USD"}]junk', '{"from":"USD"}}', '{"from":"USD"},"end":1}', '{"from":"USD"} x', '{"from":"USD"', ""]
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string").select(payload.is_malformed(payload.parse_body(F.col("body"))))
+    assert [not r[0] for r in rows.collect()] == [True, True] + [False] * 6

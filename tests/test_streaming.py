@@ -1,11 +1,16 @@
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from lendlens import schemas
 from lendlens.plans import deliveries, loan_reports, rates
 from lendlens.sources import rate_log
-from lendlens.sources.tables import read_table
+from lendlens.sources.tables import read_loan_book, read_table
+from lendlens.streaming import bucketed_table
 from lendlens.streaming import loan_streams as ls
 from lendlens.streaming import rate_streams as rs
+from lendlens.streaming.batches import BatchParts
 
 
 def same_rows(a, b):
@@ -77,39 +82,95 @@ def test_file_ingest_stream_matches_batch(spark, medium_dir):
     assert loaded == deliveries.run_repayment_file_load(spark, medium_dir).count()
 
 
-def test_paid_counts_survive_a_failed_batch(spark, small_dir, tmp_path, monkeypatch):
-    """A call that dies after writing part of a batch is retried without double counting."""
-    from lendlens.streaming import batches
-
-    reps = read_table(spark, small_dir, "loan_repayment")
-    landing = str(tmp_path / "landing")
-    reps.where("date_paid < date'2023-01-01' or date_paid is null").coalesce(1).write.parquet(f"{landing}/a")
-    reps.where("date_paid >= date'2023-01-01'").coalesce(1).write.parquet(f"{landing}/b")
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+@pytest.fixture
+def landed(spark, small_dir, tmp_path):
+    """Repayments in five files, as a stream of one file per batch and as a table."""
+    repayments = read_table(spark, small_dir, "loan_repayment")
+    part = F.pmod(F.xxhash64("payment_id"), F.lit(5))
+    for n in range(5):
+        repayments.where(part == n).coalesce(1).write.parquet(f"{tmp_path}/landing/{n}")
 
     def stream():
-        return spark.readStream.schema(schemas.REPAYMENT).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
-
-    real_write = batches.BatchParts.write
-    calls = {"n": 0}
-
-    def failing_write(self, df, name, batch_id):
-        real_write(self, df, name, batch_id)
-        calls["n"] += 1
-        if batch_id == 1 and calls["n"] == 2:
-            raise RuntimeError("stopped after writing the part, before the batch committed")
-
-    monkeypatch.setattr(batches.BatchParts, "write", failing_write)
-    failed = False
-    try:
-        ls.stream_paid_counts(stream(), out, ck)
-    except Exception:
-        failed = True
-    assert failed and calls["n"] == 2
-    monkeypatch.setattr(batches.BatchParts, "write", real_write)
-    ls.stream_paid_counts(stream(), out, ck)
-    got = batches.BatchParts(out).read(spark, "paid_counts", ls.PAID_COUNTS).groupBy("loan_id").agg(
-        F.sum("paid").alias("paid")
-    )
-    want = loan_reports.paid_payment_counts(reps)
-    assert same_rows(got, want)
+        return spark.readStream.schema(schemas.REPAYMENT).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/landing/*")
+
+    return stream, repayments
+
+
+@pytest.mark.parametrize("stop", ["before the batch counts", "after the batch counts"])
+def test_stored_tables_survive_a_failed_batch(spark, small_dir, tmp_path, monkeypatch, landed, stop):
+    """A call that dies in its third batch is repeated without loss or double counting."""
+    stream, repayments = landed
+    book, real = read_loan_book(spark, small_dir), bucketed_table.replace_state
+
+    def calls():
+        ls.stream_missed_payments(book, stream(), f"{tmp_path}/missed", f"{tmp_path}/ck1")
+        ls.stream_latest_repayment(stream(), f"{tmp_path}/latest", f"{tmp_path}/ck2")
+
+    def failing(session, path, state):
+        if state["number"] != 2 or stop.startswith("after"):
+            real(session, path, state)
+        if state["number"] == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(bucketed_table, "replace_state", failing)
+    for job in (calls, lambda: ls.stream_latest_repayment(stream(), f"{tmp_path}/latest", f"{tmp_path}/ck2")):
+        with pytest.raises(Exception, match="stopped"):
+            job()
+    monkeypatch.setattr(bucketed_table, "replace_state", real)
+    calls()
+    calls()  # nothing new has landed
+    missed = ls.missed_payments_table(spark, f"{tmp_path}/missed").read()
+    assert same_rows(missed.select("borrower_id", "loan_id", "missed_payments"), loan_reports.missed_payments(book).select("borrower_id", "loan_id", "missed_payments"))
+    latest = ls.latest_repayment_table(spark, f"{tmp_path}/latest").read()
+    assert same_rows(latest.select("loan_id", "amount_paid", "date_paid"), loan_reports.latest_repayment(repayments))
+
+
+def test_storage_stays_bounded_over_many_batches(spark, tmp_path, landed):
+    """Replaced buckets go one batch later, so at most two versions of each are stored."""
+    stream, repayments = landed
+    ls.stream_latest_repayment(stream(), f"{tmp_path}/latest", f"{tmp_path}/ck")
+    loans = repayments.where("loan_id is not null").select("loan_id").distinct().count()
+    assert ls.latest_repayment_table(spark, f"{tmp_path}/latest").read().count() == loans
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/latest").count() <= 2 * loans
+
+
+def _runs(spark, folder, rows):
+    """Made-up runs, landed in the order of files."""
+    for n, batch in enumerate(rows):
+        made = [(i, "c", at, at, '{"from":"USD","to":[{"quotecurrency":"KES","mid":%s}]}' % rate, []) for i, at, rate in batch]
+        spark.createDataFrame(made, schemas.RATE_RUNS).coalesce(1).write.parquet(f"{folder}/{n}")
+    return lambda upto: spark.readStream.schema(schemas.RATE_RUNS).option("maxFilesPerTrigger", 1).parquet(f"{folder}/[0-{upto}]")
+
+
+def _at(day, hour=1):
+    return dt.datetime(2025, 3, day, hour, tzinfo=dt.timezone.utc)
+
+
+def test_a_run_passes_once_whenever_it_lands_again(spark, tmp_path):
+    stream = _runs(spark, f"{tmp_path}/in", [[("a", _at(2), 1), ("a", _at(1), 1), ("b", _at(1), 1)], [("a", _at(3), 1), ("c", _at(3), 1)], [("b", _at(9), 1), ("c", _at(9), 1)]])
+    for upto in (1, 1, 2):
+        rs.streaming_run_dedup(stream(upto), f"{tmp_path}/out", f"{tmp_path}/ck")
+    rows = BatchParts(f"{tmp_path}/out").read(spark, "runs", rs.DEDUP_SCHEMA).select("run_id", F.dayofmonth("landed_at")).collect()
+    assert sorted(map(tuple, rows)) == [("a", 1), ("b", 1), ("c", 3)]
+
+
+def test_each_closed_day_is_written_once(spark, tmp_path):
+    """Also when runs land late, in several calls; open days come from the stream's state."""
+    days = [[("a", _at(1), 1.0)], [("b", _at(5), 5.0), ("c", _at(1, 9), 3.0)], [("d", _at(12), 4.0)], [("e", _at(14), 6.0), ("f", _at(12, 2), 8.0)]]
+    stream = _runs(spark, f"{tmp_path}/in", days)
+
+    def closed():
+        return sorted((r.day.day, r.records, r.mean_rate, r.low, r.high) for r in rs.closed_days(spark, f"{tmp_path}/out").collect())
+
+    def call(upto):
+        rs.streaming_daily_rate_window(stream(upto), ["KES"], f"{tmp_path}/out", f"{tmp_path}/ck")
+
+    call(1)
+    assert closed() == []
+    call(2)
+    assert closed() == [(1, 2, 2.0, 1.0, 3.0)]
+    call(3)
+    call(3)
+    assert closed() == [(1, 2, 2.0, 1.0, 3.0), (5, 1, 5.0, 5.0, 5.0)]
+    still_open = rs.open_days(spark, f"{tmp_path}/ck").collect()
+    assert sorted((r.day.day, r.records, r.mean_rate) for r in still_open) == [(12, 2, 6.0), (14, 1, 6.0)]
