@@ -3,9 +3,10 @@
 Documents with equal shingle sets form a class, of which only the least id goes
 on. Classes that agree on a band of their MinHash signature fall into one
 bucket, where each is compared with one drawn member only: a star instead of
-all pairs. Where a bucket still holds several groups after that, the classes
-that share a rare shingle across groups are compared as well, unless the
-number of their other shingles rules a link out. Every link is confirmed on the full shingle sets.
+all pairs. Where a bucket still holds several groups after that, further stars
+with new centres join most of them. What is left is compared completely: the
+classes that share a rare shingle across groups, unless the number of their
+other shingles rules a link out. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ SIMILARITY = 75
 #: Draws of bucket centres. Buckets of one group then have several centres, so
 #: that members unlike one of them are linked through another.
 DRAWS = 4
+#: Rounds of stars with new centres. They only save pairs of the complete comparison that follows.
+ROUNDS = 3
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
@@ -95,15 +98,37 @@ def _rare_pairs(rare: DataFrame, found: DataFrame) -> DataFrame:
     largest = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("largest"))
     other = rows.join(largest, "shingle").where("component <> largest.component")
     other = other.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "size", "rest")])
+    alike = _alike(F.least("rest", "other_rest"), F.col("size"), F.col("other_size"))
+    return _across(rows.join(other, "shingle").where("component <> other_component").where(alike))
+
+
+def _across(pairs: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b) of nodes with their components (of_x, of_y), whichever comes first."""
     x, y = F.struct("node", "component"), F.struct(F.col("other_node").alias("node"), F.col("other_component").alias("component"))
-    return (
-        rows.join(other, "shingle")
-        .where("component <> other_component")
-        .where(_alike(F.least("rest", "other_rest"), F.col("size"), F.col("other_size")))
-        .select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("of_x"), F.col("y.component").alias("of_y"))
-        .distinct()
-    )
+    ordered = pairs.select(F.least(x, y).alias("x"), F.greatest(x, y).alias("y"))
+    ends = F.col("x.node").alias("a"), F.col("y.node").alias("b")
+    return ordered.select(*ends, F.col("x.component").alias("of_x"), F.col("y.component").alias("of_y")).distinct()
+
+
+def _new_stars(buckets: DataFrame, found: DataFrame, turn: int) -> DataFrame:
+    """Pairs of each bucket's new centre with its members in other components.
+
+    Every bucket draws for itself, so that a class meets as many centres as it has buckets.
+    """
+    members = buckets.select("key", "node", "size").join(found, "node")
+    draw = F.xxhash64("node", "key", F.lit(turn)).alias("draw")
+    centre = F.min(F.struct(draw, "node", "size", "component")).alias("centre")
+    centres = members.groupBy("key").agg(centre, (F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    centres = centres.select("key", *[F.col(f"centre.{c}").alias(f"other_{c}") for c in ("node", "size", "component")])
+    alike = _alike(F.least("size", "other_size"), F.col("size"), F.col("other_size"))
+    return _across(members.join(centres, "key").where("component <> other_component").where(alike))
+
+
+def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components of nodes once linked components are one."""
+    merged = connected_components(links.select(F.col("of_x").alias("a"), F.col("of_y").alias("b")))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return found.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -135,16 +160,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = connected_components(_confirmed(stars, sets))
     component = F.coalesce("component", "node").alias("component")
     found = stored(involved.join(groups, "node", "left").select("node", component), "groups")
+    for turn in range(ROUNDS):
+        links = stored(_confirmed(_new_stars(buckets, found, turn), sets), "star-links")
+        if links.isEmpty():
+            break
+        found = stored(_merged(found, links), "groups")
 
     # Groups that meet in a bucket may still be linked by members not compared yet.
     meeting = buckets.join(found, "node").select("key", "component").distinct()
     mixed = meeting.groupBy("key").count().where("count > 1")
     unsettled = meeting.join(mixed, "key", "left_semi").select("component").distinct()
     rare = stored(_rare_shingles(sets.join(found.join(unsettled, "component", "left_semi"), "node", "left_semi")), "rare-shingles")
-    links = stored(_confirmed(_rare_pairs(rare, found), sets), "links")
-    merged = connected_components(links.select(F.col("of_x").alias("a"), F.col("of_y").alias("b")))
-    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("into"))
-    found = found.join(merged, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    found = _merged(found, stored(_confirmed(_rare_pairs(rare, found), sets), "links"))
 
     members = classes.join(found, "node", "left").select("digest", component)
     group = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
