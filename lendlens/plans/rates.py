@@ -231,6 +231,37 @@ def late_landed_runs(runs: DataFrame, max_delay_seconds: int = 3600) -> DataFram
     )
 
 
+def daily_rate_revisions(runs: DataFrame, codes: list[str]) -> DataFrame:
+    """Days whose closing USD rate changed because a capture landed after the day's end.
+
+    A day's rate is that of its latest capture or, without one, of the latest
+    before it. Amounts booked at ``published_rate``, known at the day's end, can
+    then be corrected to ``final_rate``.
+    """
+    quotes = quote_rows(parse_runs(runs), codes).where((F.col("_fwd")["from"] == "USD") & F.col("usd_rate").isNotNull())
+    captured = F.date_trunc("second", "_event_at").alias("captured_at")
+    records = quotes.groupBy("currency_to", captured, F.col("usd_rate").alias("rate")).agg(F.min("landed_at").alias("landed_at"))
+    records = records.withColumn("day", dates.utc_date(F.col("captured_at")))
+    final = records.groupBy("currency_to", "day").agg(F.max(F.struct("captured_at", "rate", "landed_at")).alias("final"))
+    # A record counts as published from the day on which it had been captured and had landed.
+    known = records.where("landed_at is not null").withColumn("day", F.greatest("day", dates.utc_date(F.col("landed_at"))))
+    published = known.groupBy("currency_to", "day").agg(F.max(F.struct("captured_at", "rate")).alias("published"))
+
+    spans = final.groupBy("currency_to").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    latest = F.max("last").over(Window.partitionBy())  # one row per currency
+    days = spans.withColumn("last", latest).select("currency_to", F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.partitionBy("currency_to").orderBy("day")
+    rates = days.join(final, ["currency_to", "day"], "left").join(published, ["currency_to", "day"], "left")
+    rates = rates.select("day", "currency_to", F.max("published").over(so_far).alias("published"), F.max("final").over(so_far).alias("final"))
+    return rates.select(
+        "day",
+        "currency_to",
+        F.col("published.rate").alias("published_rate"),
+        F.col("final.rate").alias("final_rate"),
+        F.col("final.landed_at").alias("revised_at"),
+    ).where(~F.col("published_rate").eqNullSafe(F.col("final_rate")))
+
+
 def quote_coverage(runs: DataFrame, codes: list[str]) -> DataFrame:
     """Per distinct readable run: tracked codes left out and untracked ones added."""
     parsed = parse_runs(runs.distinct())
@@ -366,6 +397,10 @@ def run_late_landed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_landed_runs(read_table(spark, data_dir, "rate_runs"))
 
 
+def run_daily_rate_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily_rate_revisions(*_runs_and_codes(spark, data_dir))
+
+
 def run_quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     runs, codes = _runs_and_codes(spark, data_dir)
     return quote_coverage(runs, codes)
@@ -441,6 +476,35 @@ FROM (SELECT DISTINCT * FROM rate_runs) r
 WHERE fetched_at IS NOT NULL AND epoch_us(landed_at) - epoch_us(fetched_at) > 3600000000
 """
 
+DAILY_RATE_REVISIONS_SQL = (
+    _QUOTES_SQL
+    + """
+, records AS (
+  SELECT currency_to, usd_rate AS rate, landed_at,
+         date_trunc('second', CAST(COALESCE(fetched_at, landed_at) AT TIME ZONE 'UTC' AS TIMESTAMP)) AS captured_at
+  FROM rated
+  WHERE json_extract_string(fwd, '$.from') = 'USD' AND usd_rate IS NOT NULL
+), days AS (
+  SELECT currency_to, UNNEST(generate_series(date_trunc('day', MIN(captured_at)),
+           (SELECT MAX(captured_at) FROM records), INTERVAL 1 DAY)) AS day
+  FROM records GROUP BY currency_to
+), closing AS (
+  SELECT d.day, d.currency_to,
+         MAX({'at': captured_at, 'rate': rate}) AS final,
+         MAX({'at': captured_at, 'rate': rate}) FILTER (
+           CAST(landed_at AT TIME ZONE 'UTC' AS TIMESTAMP) < d.day + INTERVAL 1 DAY) AS published
+  FROM days d JOIN records r ON r.currency_to = d.currency_to AND r.captured_at < d.day + INTERVAL 1 DAY
+  GROUP BY d.day, d.currency_to
+)
+SELECT CAST(c.day AS DATE) AS day, c.currency_to, c.published.rate AS published_rate, c.final.rate AS final_rate,
+       MIN(r.landed_at) AS revised_at
+FROM closing c
+JOIN records r ON r.currency_to = c.currency_to AND r.captured_at = c.final.at AND r.rate = c.final.rate
+WHERE c.published.rate IS DISTINCT FROM c.final.rate
+GROUP BY ALL
+"""
+)
+
 COLLECTOR_DISAGREEMENT_SQL = (
     _QUOTES_SQL
     + """

@@ -117,6 +117,7 @@ def test_rate_log_round_trip_and_append(spark, tmp_path):
         (rates.run_exchange_rate_records, rates.EXCHANGE_RATE_RECORDS_SQL),
         (rates.run_rate_pair_consistency, rates.RATE_PAIR_CONSISTENCY_SQL),
         (rates.run_late_landed_runs, rates.LATE_LANDED_RUNS_SQL),
+        (rates.run_daily_rate_revisions, rates.DAILY_RATE_REVISIONS_SQL),
         (rates.run_collector_disagreement, rates.COLLECTOR_DISAGREEMENT_SQL),
         (rh.run_rate_log_read, rh.RATE_LOG_READ_SQL),
     ],
