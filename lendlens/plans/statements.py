@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlens import session
 from lendlens.operators import allocation as alloc
 from lendlens.plans import arrears
 from lendlens.sources.tables import read_table
@@ -46,9 +45,7 @@ def loan_statement(allocation: DataFrame, history: DataFrame) -> DataFrame:
 
 def run_loan_statement(spark: SparkSession, data_dir: str, last: dt.date = arrears.DEFAULT_AS_OF) -> DataFrame:
     repayments = read_table(spark, data_dir, "loan_repayment")
-    allocation = session.cut_lineage(
-        alloc.instalment_allocation(read_table(spark, data_dir, "payment_schedule"), repayments)
-    )
+    allocation = alloc.instalment_allocation(read_table(spark, data_dir, "payment_schedule"), repayments)
     history = alloc.arrears_history(allocation, repayments, arrears.HISTORY_START, last)
     return loan_statement(allocation, history)
 
