@@ -8,12 +8,14 @@ one task makes does not grow with the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 #: Output rows of one key that a single join task may make.
 ROWS_PER_TASK = 200_000
+#: Packs that such a number of rows is split into, so that a sort can deal them out evenly.
+PACKS_PER_TASK = 64
 
 
 def salt_buckets(big: DataFrame, small: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -27,24 +29,40 @@ def salt_buckets(big: DataFrame, small: DataFrame, key: str, rows_per_task: int
     return output.select(key, F.least(buckets, F.col("_big")).cast("int").alias("_buckets")).where("_buckets > 1")
 
 
-def salted_inner_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str,
-    spread_by: list[str],
-    rows_per_task: int = ROWS_PER_TASK,
+def packed(columns: list[str]) -> list[Column]:
+    """Aggregates that put each column's values, nulls included, into an array; all in the same order."""
+    rows = F.collect_list(F.struct(*columns))
+    return [rows.getField(c).alias(c) for c in columns]
+
+
+def unpacked(packs: DataFrame, columns: list[str]) -> DataFrame:
+    """One row for each value in the packed columns; a missing pack gives one row of nulls."""
+    others = [c for c in packs.columns if c not in columns]
+    first, *rest = columns
+    rows = packs.select(*others, *rest, F.posexplode_outer(first).alias("_at", first))
+    return rows.select(*others, first, *[F.get(c, F.col("_at")).alias(c) for c in rest])
+
+
+def join_packs(
+    small: DataFrame, big: DataFrame, key: str, columns: list[str], spread_by: list[str], buckets: DataFrame
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that splits hot keys over several tasks.
-
-    Rows of ``big`` with a hot key get a salt from a hash of ``spread_by``;
-    rows of ``small`` with a hot key are repeated once per salt. Cold keys
-    keep salt 0, so they cost nothing extra. The join is hinted as a
-    sort-merge join so that both sides are shuffled by (key, salt): a
-    broadcast of ``big`` would leave each hot key's output in one task. The
-    result equals ``big.join(small, key)``.
+    """Left join of ``small`` with ``columns`` of ``big``, whose matches come packed.
+
+    Keys in ``buckets`` (see :func:`salt_buckets`) are hot: their rows of
+    ``big`` get a salt from a hash of ``spread_by`` and make one pack for each
+    salt; their rows of ``small`` are repeated once per salt. Other keys have
+    one pack. Unpacking gives the rows of ``small.join(big, key, "left")``.
     """
-    buckets = salt_buckets(big, small, key, rows_per_task)
-    count = F.coalesce("_buckets", F.lit(1))
-    big_s = big.join(buckets, key, "left").withColumn(SALT, F.pmod(F.xxhash64(*spread_by), count).cast("int"))
-    small_s = small.join(buckets, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1)))
-    return big_s.drop("_buckets").join(small_s.drop("_buckets").hint("merge"), [key, SALT]).drop(SALT)
+    # Each hot key stands for very many output rows, so there are few of them.
+    hot = F.broadcast(buckets.select(key, (F.col("_buckets") * PACKS_PER_TASK).alias("_packs")))
+    count = F.coalesce("_packs", F.lit(1))
+    packs = (
+        big.join(hot, key, "left")
+        .withColumn(SALT, F.pmod(F.xxhash64(*spread_by), count).cast("int"))
+        .groupBy(key, SALT)
+        .agg(*packed(columns))
+        .withColumn("_matched", F.lit(True))
+    )
+    spread = small.join(hot, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1)))
+    # A salt of a hot key that no row got is no missing match.
+    return spread.join(packs, [key, SALT], "left").where("_matched or _packs is null").drop("_matched", "_packs", key)

@@ -249,3 +249,8 @@ def test_hot_key_is_split_by_its_own_size(spark):
     for others in (10, 50_000):
         big = hot.unionByName(spark.range(others).select(F.concat(F.lit("cold"), "id").alias("k"), "id"))
         assert [tuple(r) for r in skew.salt_buckets(big, small, "k", rows_per_task=100).collect()] == [("hot", 20)]
+
+
+def test_loan_summary_sorts_packs_not_pairs(spark):
+    plan = lr.loan_summary(hand_book(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort [")
