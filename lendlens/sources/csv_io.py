@@ -38,10 +38,13 @@ _EXPORT_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+#: One task reads a whole export file, so files are kept short however large the table is.
+ROWS_PER_FILE = 250_000
+
 
 def csv_export(df: DataFrame, path: str) -> None:
     """Write a table as headerless export files: a null is an empty field, an empty text two quotes."""
-    df.write.options(**_EXPORT_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
+    df.write.options(**_EXPORT_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
 def csv_load(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

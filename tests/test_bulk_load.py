@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from lendlens.plans.bulk_load import load_exports
-from lendlens.sources import stored_book
+from lendlens.sources import csv_io, stored_book
 from lendlens.sources.csv_io import csv_export
 
 #: Made-up values that a careless text format would change.
@@ -66,3 +66,11 @@ def test_a_line_that_does_not_fit_leaves_the_book_empty(spark, tmp_path):
     with pytest.raises(Exception, match="(?i)malformed|parse"):
         load_exports(spark, str(tmp_path / "in"), str(tmp_path / "book"))
     assert stored_book.load_state(spark, str(tmp_path / "book")) is None
+
+
+def test_a_large_table_is_exported_as_many_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(100).coalesce(1)
+    csv_io.csv_export(rows, f"{tmp_path}/export")
+    assert len(list(tmp_path.glob("export/part-*"))) == 10
+    assert _rows(csv_io.csv_load(spark, f"{tmp_path}/export", rows.schema)) == _rows(rows)
