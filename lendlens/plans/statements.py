@@ -19,16 +19,13 @@ from lendlens.plans import arrears
 from lendlens.sources.tables import read_table
 
 
-def loan_statement(allocation: DataFrame, history: DataFrame) -> DataFrame:
+def loan_statement(history: DataFrame) -> DataFrame:
     """One row per loan and month-end with monthly and running amounts.
 
     Payments made before a loan's first due month count in its first month.
     """
     by_month = Window.partitionBy("loan_id").orderBy("month_end")
-    totals = allocation.groupBy("loan_id").agg(
-        F.sum(F.col("expected_payment_amount").cast("double")).alias("_scheduled_total")
-    )
-    return history.join(totals, "loan_id").select(
+    return history.select(
         "month_end",
         "loan_id",
         (F.col("due_to_date") - F.coalesce(F.lag("due_to_date").over(by_month), F.lit(0.0))).alias("due_in_month"),
@@ -37,17 +34,17 @@ def loan_statement(allocation: DataFrame, history: DataFrame) -> DataFrame:
         ),
         "due_to_date",
         "paid_to_date",
-        F.greatest(F.lit(0.0), F.col("_scheduled_total") - F.col("paid_to_date")).alias("remaining_scheduled"),
+        F.greatest(F.lit(0.0), F.col("scheduled_total") - F.col("paid_to_date")).alias("remaining_scheduled"),
         "arrears_amount",
         "days_past_due",
     )
 
 
 def run_loan_statement(spark: SparkSession, data_dir: str, last: dt.date = arrears.DEFAULT_AS_OF) -> DataFrame:
-    repayments = read_table(spark, data_dir, "loan_repayment")
-    allocation = alloc.instalment_allocation(read_table(spark, data_dir, "payment_schedule"), repayments)
-    history = alloc.arrears_history(allocation, repayments, arrears.HISTORY_START, last)
-    return loan_statement(allocation, history)
+    ledger = alloc.loan_ledger(
+        read_table(spark, data_dir, "payment_schedule"), read_table(spark, data_dir, "loan_repayment")
+    )
+    return loan_statement(alloc.ledger_history(ledger, arrears.HISTORY_START, last))
 
 
 # Reference SQL (DuckDB dialect): monthly differences of the month-end history.

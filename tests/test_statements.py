@@ -25,3 +25,8 @@ def test_monthly_amounts_add_up(spark, medium_dir):
         | (F.col("due_in_month") < 0)
     )
     assert checked.count() == 0
+
+
+def test_statement_shuffles_payments_and_ledger_once(spark, small_dir):
+    plan = statements.run_loan_statement(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
