@@ -38,12 +38,13 @@ def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
     """Child rows whose non-null ``key`` matches no parent key value.
 
     Parent keys are reduced to distinct values first; the anti join keeps
-    every child row, repeats included.
+    every child row, repeats included. Tasks hold parent keys only: child rows
+    are looked up as they come, never sorted, so one key may have any number.
     """
     parent_key = parent_key or key
     keys = parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
     return child.where(F.col(key).isNotNull()).join(
-        keys, F.col(key) == F.col("_pk"), "left_anti"
+        keys.hint("shuffle_hash"), F.col(key) == F.col("_pk"), "left_anti"
     )
 
 

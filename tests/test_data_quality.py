@@ -132,3 +132,16 @@ def test_currency_list_string(spark):
 
     df = spark.createDataFrame([(["KES", "UGX", "NGN"],)], "codes array<string>")
     assert df.select(currency_list_string(F.col("codes"))).first()[0] == "KES, UGX, NGN"
+
+
+def test_orphan_check_sorts_no_child_rows(spark):
+    """One loan may have most of the payments; sorted, they would fill the memory of one task."""
+    payments = spark.createDataFrame(
+        [(f"p{i}", "A", 1.0, None) for i in range(50)] + [("q", "B", 1.0, None), ("q", "B", 1.0, None), ("r", None, 1.0, None)],
+        schemas.REPAYMENT,
+    )
+    loans = spark.createDataFrame([("A", "b1", None, 1, None, 1, 1, None, None)], schemas.LOAN)
+    found = integrity.orphans(payments, loans, "loan_id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+    assert [r.payment_id for r in found.collect()] == ["q", "q"]
