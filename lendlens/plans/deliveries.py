@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lendlens import session
 from lendlens.plans import arrears, loan_reports
 from lendlens.sources import delivery
-from lendlens.sources.published import publish
+from lendlens.sources.published import publish, publish_written
 from lendlens.sources.tables import LoanBook, read_loan_book, read_table
 
 COLUMNS = {name: [f.name for f in s.fields] for name, s in delivery.TABLE_SCHEMAS.items()}
@@ -271,8 +271,10 @@ def nightly_loan_reporting(spark: SparkSession, book: LoanBook, lines: DataFrame
     tables = LoanBook(
         written["borrower_table"], written["loan_table"], written["payment_schedule"], written["loan_repayment"]
     )
+    written["loan_summary"] = publish_written(
+        spark, f"{out_dir}/loan_summary", lambda folder: loan_reports.store_loan_summary(tables, folder)
+    )
     report_dfs = {
-        "loan_summary": loan_reports.loan_summary(tables),
         "missed_payments": loan_reports.missed_payments(tables),
         "loan_risk_report": loan_reports.loan_risk_report(tables),
     }

@@ -9,6 +9,7 @@ place and can be repeated. Earlier versions stay until their owner removes them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,11 +20,15 @@ CURRENT = "_CURRENT"
 
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Make the rows the table's current version and read them back."""
-    spark = df.sparkSession
+    return publish_written(df.sparkSession, path, df.write.parquet).select(*df.columns)
+
+
+def publish_written(spark: SparkSession, path: str, write: Callable[[str], None]) -> DataFrame:
+    """Make what ``write`` puts into the folder it is given the current version, and read it back."""
     version = f"version-{uuid.uuid4().hex}"
-    df.write.parquet(f"{path}/{version}")
+    write(f"{path}/{version}")
     replace_text(spark, f"{path}/{CURRENT}", version)
-    return read_published(spark, path).select(*df.columns)
+    return read_published(spark, path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -1,12 +1,13 @@
 import datetime as dt
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendlens import schemas
+from lendlens import schemas, session
 from lendlens.plans import loan_reports as lr
 from lendlens.sources.tables import LoanBook, read_loan_book
 
@@ -254,3 +255,45 @@ def test_hot_key_is_split_by_its_own_size(spark):
 def test_loan_summary_sorts_packs_not_pairs(spark):
     plan = lr.loan_summary(hand_book(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.index("Sort [")
+
+
+def repeated_book(spark) -> LoanBook:
+    """The hand-made book with every row twice, missing values, and a loan with many repayments."""
+    book = hand_book(spark)
+    nulls = LoanBook(
+        spark.createDataFrame([("b4", None, None, None, None)], schemas.BORROWER),
+        spark.createDataFrame([("L6", "b4", *[None] * 7), (None, "b4", *[None] * 7)], schemas.LOAN),
+        spark.createDataFrame([("s61", "L6", None, None), ("s62", "L6", 5.0, D(2024, 5, 1)), ("s0", None, 1.0, None)], schemas.SCHEDULE),
+        spark.createDataFrame(
+            [("p60", "L6", None, None), ("p0", None, 1.0, D(2024, 5, 1))]
+            + [(f"q{i}", "L6", float(i % 7), D(2024, 5, 1) + dt.timedelta(days=i % 90)) for i in range(400)],
+            schemas.REPAYMENT,
+        ),
+    )
+    tables = {name: getattr(book, name).unionByName(getattr(nulls, name)) for name in vars(book)}
+    return LoanBook(**{name: t.unionByName(t) for name, t in tables.items()})
+
+
+@pytest.mark.parametrize(
+    "make_book, rows_per_task, at_once",
+    [(hand_book, 1, 1), (hand_book, 200_000, 500_000), (repeated_book, 500, 100), (repeated_book, 200_000, 500_000)],
+)
+def test_stored_summary_has_the_rows_of_the_summary(spark, make_book, rows_per_task, at_once):
+    """Tasks that pair and encode whole columns store what the summary returns, in its order."""
+    book = make_book(spark)
+    path = session.new_work_dir(spark, "summary")
+    lr.store_loan_summary(book, path, rows_per_task, at_once)
+    summary, stored = lr.loan_summary(book, rows_per_task), spark.read.parquet(path)
+    assert stored.dtypes == summary.dtypes
+    assert Counter(map(str, stored.collect())) == Counter(map(str, summary.collect()))
+    files = sorted(Path(path.removeprefix("file:")).glob("rows-*.parquet"))
+    keys = [(r["borrower_id"], r["loan_id"]) for f in files for r in pq.read_table(f, columns=["borrower_id", "loan_id"]).to_pylist()]
+    assert len(keys) == stored.count() and keys == sorted(keys, key=lambda k: (k[0], k[1] is not None, k[1] or ""))
+
+
+def test_summary_of_an_empty_book_is_stored_with_its_columns(spark):
+    book = hand_book(spark)
+    empty = LoanBook(*(t.where("false") for t in (book.borrowers, book.loans, book.schedule, book.repayments)))
+    path = session.new_work_dir(spark, "summary")
+    lr.store_loan_summary(empty, path)
+    assert spark.read.parquet(path).count() == 0 and spark.read.parquet(path).dtypes == lr.loan_summary(book).dtypes
